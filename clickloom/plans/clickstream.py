@@ -16,6 +16,8 @@ from pyspark.sql import types as T
 
 from clickloom.functions.parsing import (id_list, id_list_has_bad_entry, is_null_sentinel, no_id,
                                          parse_action_time)
+from clickloom.functions.text import code_point_slice, space_tokens
+from clickloom.operators.aggregates import frequency_map
 from clickloom.operators.joins import bounded_broadcast
 from clickloom.operators.ranking import rank_per_group, top_k, top_n_per_group
 from clickloom.operators.sequences import consecutive_pairs
@@ -353,3 +355,45 @@ def ingest_user_actions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = Workspace(spark, "ingest_user_actions")
     return ingest_user_actions(spark, read_table(spark, data_dir, "user_actions"), ws.sub("actions_typed"),
                                ws.sub("actions_quarantine"))
+
+
+# ---------------------------------------------------------------------------
+# Search keywords
+# ---------------------------------------------------------------------------
+
+def _searches(actions: DataFrame) -> DataFrame:
+    return actions.where(~is_null_sentinel("search_keyword"))
+
+
+def split_keywords_outer(actions: DataFrame) -> DataFrame:
+    """One row per space-separated token of each search keyword; keywords without tokens keep one row."""
+    tokens = space_tokens("search_keyword")
+    exploded = _searches(actions).select("session_id", "action_time", "search_keyword",
+                                         F.posexplode_outer(tokens).alias("p", "token"))
+    return exploded.select("session_id", "action_time", "search_keyword", (F.col("p") + 1).cast("int").alias("pos"),
+                           "token", F.length("token").cast("int").alias("token_length"))
+
+
+def keyword_frequency_map(actions: DataFrame) -> DataFrame:
+    """Per action date, a map from each exact keyword text to its number of searches."""
+    return frequency_map(_searches(actions), ["action_date"], "search_keyword", "keyword_counts")
+
+
+def keyword_substring(actions: DataFrame, begin: int = 0, end: int = 5) -> DataFrame:
+    """Code-point slice [begin, end) of each keyword (rows whose keyword is not the text ``null``)."""
+    kw = F.col("search_keyword")
+    rows = actions.where(kw.isNull() | (kw != F.lit("null")))
+    return rows.select("session_id", "action_time", "search_keyword",
+                       code_point_slice("search_keyword", begin, end).alias("keyword_part"))
+
+
+def split_keywords_outer_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return split_keywords_outer(read_table(spark, data_dir, "user_actions"))
+
+
+def keyword_frequency_map_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return keyword_frequency_map(read_table(spark, data_dir, "user_actions"))
+
+
+def keyword_substring_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return keyword_substring(read_table(spark, data_dir, "user_actions"))
