@@ -48,3 +48,36 @@ def next_in_sequence(df: DataFrame, sequence_col: str, order_cols: Sequence[Colu
     """Each row with the next row's value in its sequence (NULL for the last row)."""
     w = Window.partitionBy(sequence_col).orderBy(*order_cols)
     return df.withColumn(out_col, F.lead(value_col).over(w))
+
+
+def prefix_max_before(df: DataFrame, order_col: Column, value_col: str, coarse_key: Column,
+                      out_col: str = "max_before", buckets: int | None = None) -> DataFrame:
+    """Each row with the maximum of ``value_col`` over all rows strictly earlier in ``order_col``.
+
+    Rows equal in ``order_col`` do not see each other.  ``coarse_key`` is a
+    numeric column that never decreases along ``order_col`` (for example the
+    first timestamp of the order, in microseconds).  The running maximum never
+    gathers the table in one task: distinct order values are cut into
+    ``buckets`` ranges at quantiles of ``coarse_key`` (computed once, so every
+    branch of the plan sees the same ranges), each range computes its own
+    running maximum, and a table of one row per range supplies what came
+    before it.
+    """
+    spark = df.sparkSession
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keyed = df.withColumn("_ord", order_col)
+    marks = keyed.groupBy("_ord").agg(F.max(value_col).alias("_m"), F.first(coarse_key).alias("_coarse"))
+    bounds = sorted(set(marks.approxQuantile("_coarse", [i / n for i in range(1, n)], 0.001))) if n > 1 else []
+    bucket = (F.size(F.filter(F.array(*[F.lit(b) for b in bounds]), lambda b: b < F.col("_coarse")))
+              if bounds else F.lit(0))
+    ranged = marks.withColumn("_bucket", bucket)
+    local = ranged.withColumn(
+        "_local_before",
+        F.max("_m").over(Window.partitionBy("_bucket").orderBy("_ord").rowsBetween(Window.unboundedPreceding, -1)))
+    per_range = ranged.groupBy("_bucket").agg(F.max("_m").alias("_range_max"))
+    earlier = per_range.withColumn(
+        "_ranges_before",
+        F.max("_range_max").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)))
+    marked = (local.join(F.broadcast(earlier.select("_bucket", "_ranges_before")), "_bucket")
+                   .select("_ord", F.greatest("_local_before", "_ranges_before").alias(out_col)))
+    return keyed.join(marked, "_ord").drop("_ord")
