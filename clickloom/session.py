@@ -95,3 +95,4 @@ class Workspace:
 def use_utc(spark: SparkSession) -> None:
     """Pin the session time zone to UTC: every parsed or formatted time in the jobs is UTC."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+
