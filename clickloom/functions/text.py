@@ -31,7 +31,8 @@ def code_point_slice(text: Column | str, begin: int, end: int) -> Column:
     n = F.length(t)
     b = F.least(F.greatest(F.lit(begin), F.lit(0)), n)
     e = F.least(F.greatest(F.lit(end), F.lit(0)), n)
-    return F.when(b >= e, F.lit("")).otherwise(F.substring(t, b + 1, e - b))
+    return F.when(t.isNull(), F.lit(None).cast("string")).when(b >= e, F.lit("")).otherwise(
+        F.substring(t, b + 1, e - b))
 
 
 def prefixed(text: Column | str, prefix: str = "Name: ") -> Column:
