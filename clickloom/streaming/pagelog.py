@@ -16,7 +16,7 @@ from clickloom.session import Workspace, use_utc
 from clickloom.sources.tables import read_table_stream
 from clickloom.streaming.ads import DEDUP_DELAY, click_stream
 from clickloom.streaming.state import BatchLog, VersionedTable, drain_with_batches
-from clickloom.streaming.visits import run_late_filter
+from clickloom.streaming.visits import dropped_rows, run_late_filter
 
 # The text fields of an app-log message, in document order.
 LOG_FIELDS = ("ext", "os", "agent_id", "openid", "ctx", "ip", "network", "uid", "admin_id", "host", "referral_id",
@@ -123,14 +123,14 @@ def pv_uv(kept: DataFrame) -> DataFrame:
 
 
 def run_pv_uv(spark: SparkSession, stream: DataFrame, ws: Workspace, window_minutes: int = 10,
-              delay_seconds: int = 5) -> tuple[DataFrame, BatchLog]:
+              delay_seconds: int = 5) -> tuple[DataFrame, VersionedTable]:
     w = F.window("event_ts", f"{window_minutes} minutes")
     rows = stream.where(F.col("reqtime").isNotNull()).select(
         "msg_offset", "published_at", "event_ts", "uid", w.start.alias("window_start"), w.end.alias("window_end"))
     schema = T.StructType([T.StructField("uid", T.StringType()), T.StructField("window_start", T.TimestampType())])
-    kept, late = run_late_filter(spark, rows, ws, F.struct("published_at", "msg_offset"),
+    kept, state = run_late_filter(spark, rows, ws, F.struct("published_at", "msg_offset"),
                                  F.unix_micros("published_at"), "event_ts", F.col("window_end"), delay_seconds, schema)
-    return pv_uv(kept.read()), late
+    return pv_uv(kept.read()), state
 
 
 # ---------------------------------------------------------------------------
@@ -170,10 +170,11 @@ def stream_latest_user_doc_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_pv_uv_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Page views and unique visitors per 10-minute window; late messages are counted under ``late``."""
+    """Page views and unique visitors per 10-minute window; the late-message count is saved beside it."""
     use_utc(spark)
     ws = Workspace(spark, "stream_pv_uv")
-    result, _ = run_pv_uv(spark, page_log_stream(spark, data_dir), ws)
+    result, state = run_pv_uv(spark, page_log_stream(spark, data_dir), ws)
+    dropped_rows(state).write.mode("overwrite").parquet(ws.sub("dropped_late"))
     return result
 
 

@@ -57,6 +57,16 @@ class VersionedTable:
     def write(self, df: DataFrame, batch_id: int) -> None:
         df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.path}/v={batch_id}")
 
+    def history(self) -> DataFrame:
+        """Every complete version, with its batch id in column ``version``."""
+        versions = self.versions()
+        if not versions:
+            return self.spark.createDataFrame([], T.StructType([*self.schema.fields,
+                                                                 T.StructField("version", T.LongType())]))
+        paths = [f"{self.path}/v={v}" for v in versions]
+        return (self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*paths)
+                .withColumnRenamed("v", "version"))
+
 
 class BatchLog:
     """Append-only output written per batch id (``<path>/batch=<id>``); a retry replaces its own batch."""

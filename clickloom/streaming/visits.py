@@ -31,20 +31,19 @@ def hop_view_counts(visits: DataFrame, time_col: str, size: str = "10 seconds",
 # Per-row watermark: late rows dropped exactly as an in-order, row-at-a-time engine would
 # ---------------------------------------------------------------------------
 
-STATE_SCHEMA = T.StructType([T.StructField("max_event", T.TimestampType())])
-LATE_SCHEMA = T.StructType([T.StructField("late_rows", T.LongType())])
+# Per batch: the largest event time seen so far and the number of rows dropped as late in that batch.
+STATE_SCHEMA = T.StructType([T.StructField("max_event", T.TimestampType()), T.StructField("late_rows", T.LongType())])
 
 
-def drop_late_rows(batch: DataFrame, carried: DataFrame, order_col: F.Column, coarse_key: F.Column, event_col: str,
+def drop_late_rows(batch: DataFrame, carried_max, order_col: F.Column, coarse_key: F.Column, event_col: str,
                    window_end: F.Column, delay_seconds: int) -> DataFrame:
     """Flag rows whose window ends at or before the watermark in force when they arrive.
 
     The watermark before a row is the largest event time of all rows strictly
-    earlier in ``order_col`` (this batch, and ``carried`` from earlier batches)
+    earlier in ``order_col`` (this batch, and ``carried_max`` from earlier batches)
     minus ``delay_seconds``.  Adds boolean ``is_late``.
     """
     before = prefix_max_before(batch, order_col, event_col, coarse_key, "_max_before")
-    carried_max = carried.agg(F.max("max_event")).first()[0]
     with_wm = before.withColumn(
         "_wm", F.greatest("_max_before", F.lit(carried_max).cast("timestamp"))
         - F.expr(f"INTERVAL {delay_seconds} SECONDS"))
@@ -54,26 +53,31 @@ def drop_late_rows(batch: DataFrame, carried: DataFrame, order_col: F.Column, co
 
 def run_late_filter(spark: SparkSession, stream: DataFrame, ws: Workspace, order_col: F.Column, coarse_key: F.Column,
                     event_col: str, window_end: F.Column, delay_seconds: int,
-                    kept_schema: T.StructType) -> tuple[BatchLog, BatchLog]:
-    """Per micro-batch: flag late rows, log the kept ones and the late count, carry the largest event time."""
+                    kept_schema: T.StructType) -> tuple[BatchLog, VersionedTable]:
+    """Per micro-batch: flag late rows and log the kept ones; the versioned state carries the
+    largest event time and records the batch's late-row count."""
     kept = BatchLog(spark, ws.sub("kept"), kept_schema)
-    late = BatchLog(spark, ws.sub("late"), LATE_SCHEMA)
     state = VersionedTable(spark, ws.sub("watermark"), STATE_SCHEMA)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        carried = state.before(batch_id)
-        flagged = drop_late_rows(batch, carried, order_col, coarse_key, event_col, window_end,
+        carried_max = state.before(batch_id).agg(F.max("max_event")).first()[0]
+        flagged = drop_late_rows(batch, carried_max, order_col, coarse_key, event_col, window_end,
                                  delay_seconds).persist()
         kept.write(flagged.where(~F.col("is_late")), batch_id)
-        late.write(flagged.agg(F.count_if("is_late").alias("late_rows")), batch_id)
-        new_max = carried.select("max_event").unionByName(batch.select(F.col(event_col).alias("max_event")))
-        state.write(new_max.agg(F.max("max_event").alias("max_event")), batch_id)
+        summary = flagged.agg(F.greatest(F.max(event_col), F.lit(carried_max).cast("timestamp")).alias("max_event"),
+                              F.count_if("is_late").alias("late_rows"))
+        state.write(summary, batch_id)
         flagged.unpersist()
         batch.unpersist()
 
     drain_with_batches(stream, apply, ws.sub("checkpoint"))
-    return kept, late
+    return kept, state
+
+
+def dropped_rows(state: VersionedTable) -> DataFrame:
+    """Total rows dropped as late over all batches (one row)."""
+    return state.history().agg(F.coalesce(F.sum("late_rows"), F.lit(0)).cast("bigint").alias("late_rows"))
 
 
 # ---------------------------------------------------------------------------
@@ -144,8 +148,7 @@ def stream_late_visits_job(spark: SparkSession, data_dir: str, delay_seconds: in
                            window_seconds: int = 10) -> DataFrame:
     """Per-browser visits in tumbling event-time windows, rows behind the watermark dropped.
 
-    The number of dropped rows is logged per batch under the workspace's
-    ``late`` folder.
+    The number of dropped rows is saved under the workspace's ``dropped_late`` folder.
     """
     use_utc(spark)
     ws = Workspace(spark, "stream_late_visits")
@@ -154,8 +157,9 @@ def stream_late_visits_job(spark: SparkSession, data_dir: str, delay_seconds: in
                                              w.start.alias("window_start"), w.end.alias("window_end"))
     schema = T.StructType([T.StructField("browser", T.StringType()), T.StructField("window_start", T.TimestampType()),
                            T.StructField("window_end", T.TimestampType())])
-    kept, _ = run_late_filter(spark, stream, ws, F.col("received_at"), F.unix_micros("received_at"), "open_time",
-                              F.col("window_end"), delay_seconds, schema)
+    kept, state = run_late_filter(spark, stream, ws, F.col("received_at"), F.unix_micros("received_at"),
+                                  "open_time", F.col("window_end"), delay_seconds, schema)
+    dropped_rows(state).write.mode("overwrite").parquet(ws.sub("dropped_late"))
     return kept.read().groupBy("browser", "window_start", "window_end").agg(F.count(F.lit(1)).alias("visits"))
 
 

@@ -81,9 +81,9 @@ def blacklist_by_hand(events, threshold=30):
 def run_blacklist_on(spark, batches):
     folder = stage(batches, CLICK_SCHEMA)
     stream = stream_ads.parse_click_stream(read_stream_folder(spark, folder, SCHEMAS["ad_click_messages"], 1))
-    counters, bans = stream_ads.run_blacklist(spark, stream, Workspace(spark, "test_blacklist"))
-    return (sorted(tuple(r) for r in counters.latest().collect()),
-            sorted(r[0] for r in bans.latest().collect()))
+    state = stream_ads.run_blacklist(spark, stream, Workspace(spark, "test_blacklist")).latest()
+    return (sorted(tuple(r) for r in stream_ads.counters_of(state).collect()),
+            sorted(r[0] for r in stream_ads.bans_of(state).collect()))
 
 
 def test_blacklist_golden_cases(spark):
@@ -153,14 +153,14 @@ def test_late_visits_same_over_many_batches(spark):
     stream = read_stream_folder(spark, staged, SCHEMAS["web_visits"], 1).select(
         "browser", "open_time", "received_at", w.start.alias("window_start"), w.end.alias("window_end"))
     schema = stream.drop("open_time", "received_at").schema
-    kept, late = stream_visits.run_late_filter(spark, stream, Workspace(spark, "test_late"), F.col("received_at"),
+    kept, state = stream_visits.run_late_filter(spark, stream, Workspace(spark, "test_late"), F.col("received_at"),
                                                F.unix_micros("received_at"), "open_time", F.col("window_end"), 2,
                                                schema)
     result = kept.read().groupBy("browser", "window_start", "window_end").agg(F.count(F.lit(1)).alias("visits"))
     from clickloom.plans import reference_sql
     assert_same_rows(result, reference_sql("stream_late_visits"), folder)
     total = duckdb_rows("SELECT count(*) FROM web_visits", folder)[0][0]
-    assert kept.read().count() + late.read().agg(F.sum("late_rows")).first()[0] == total
+    assert kept.read().count() + stream_visits.dropped_rows(state).first()[0] == total
 
 
 def test_pv_uv_same_over_many_batches(spark):
