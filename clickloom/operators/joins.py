@@ -61,16 +61,20 @@ def replicate_hot_keys(dim: DataFrame, key: str, hot_keys: Sequence, fanout: int
 
 
 def salted_join(fact: DataFrame, dim: DataFrame, keys: Sequence[str], hot_keys: Sequence,
-                fanout: int = 36, how: str = "left") -> DataFrame:
+                fanout: int = 36, how: str = "left", strategy: str | None = "shuffle_hash") -> DataFrame:
     """Equi-join where rows of the hot values of ``keys[0]`` are spread over ``fanout`` tasks.
 
     Fact rows of a hot key get a salt from their content, dimension rows of that
     key are copied once per salt, and the join runs on the keys plus the salt.
     Each fact row still meets exactly the dimension rows of its key, so inner
-    and left results equal the plain join.
+    and left results equal the plain join.  The join is a shuffle join by
+    default (``strategy``), since salting is for dimensions too large to
+    broadcast; pass ``None`` to let the planner choose.
     """
     if how not in ("inner", "left"):
         raise ValueError("salted_join preserves the fact side only: use inner or left")
     salted_fact = salt_for_hot_keys(fact, keys[0], hot_keys, fanout)
     salted_dim = replicate_hot_keys(dim, keys[0], hot_keys, fanout)
+    if strategy:
+        salted_dim = salted_dim.hint(strategy)
     return salted_fact.join(salted_dim, [*keys, "_salt"], how).drop("_salt")

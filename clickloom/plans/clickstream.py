@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -142,19 +142,23 @@ OTHER_CITIES_LABEL = "其他"
 
 def city_share_remark(city_counts: DataFrame, group_cols: Sequence[str], city_col: str = "city_name",
                       count_col: str = "clicks", shown: int = 2, other_label: str = OTHER_CITIES_LABEL) -> DataFrame:
-    """Per group: its two largest cities as ``name p%`` joined by ``, ``, plus ``other r%``.
-
-    ``p`` is the truncated percentage of the group total; ``r`` is 100 minus
-    the shown percentages, added only when the group has more cities than
-    shown.  Input: one row per (group, city) with its count.
+    """Per group: total count and a remark naming its two largest cities as ``name p%``, joined by ``, ``,
+    plus ``other r%`` when the group has more cities than shown.
+
+    ``p`` is the truncated percentage of the group total; ``r`` is 100 minus the
+    shown percentages.  Input: one row per (group, city) with its count.  One
+    window over each group (at most one row per city) gives the total, the
+    number of cities and the city ranks; the final gathering of the top cities
+    needs no further shuffle.
     """
-    totals = city_counts.groupBy(*group_cols).agg(F.sum(count_col).alias("_total"),
-                                                  F.count(F.lit(1)).alias("_cities"))
-    top = top_n_per_group(city_counts, group_cols, [F.desc(count_col), F.asc(city_col)], shown, "_rn")
-    gathered = top.groupBy(*group_cols).agg(
-        F.sort_array(F.collect_list(F.struct("_rn", F.col(city_col).alias("name"),
-                                             F.col(count_col).alias("n")))).alias("_top"))
-    joined = gathered.join(totals, list(group_cols))
+    w = Window.partitionBy(*group_cols)
+    ranked = (city_counts
+              .withColumn("_total", F.sum(count_col).over(w))
+              .withColumn("_cities", F.count(F.lit(1)).over(w))
+              .withColumn("_rn", F.row_number().over(w.orderBy(F.desc(count_col), F.asc(city_col)))))
+    top = ranked.where(F.col("_rn") <= shown).groupBy(*group_cols).agg(
+        F.sort_array(F.collect_list(F.struct("_rn", F.col(city_col).alias("name"), F.col(count_col).alias("n"))))
+        .alias("_top"), F.first("_total").alias("_total"), F.first("_cities").alias("_cities"))
 
     def pct(x):
         return F.floor(x["n"] * 100 / F.col("_total")).cast("bigint")
@@ -165,15 +169,16 @@ def city_share_remark(city_counts: DataFrame, group_cols: Sequence[str], city_co
                       F.when(F.col("_cities") > shown,
                              F.concat(F.lit(f", {other_label} "), (F.lit(100) - shown_pct).cast("string"), F.lit("%")))
                       .otherwise(F.lit("")))
-    return joined.select(*group_cols, F.col("_total").alias("click_count"), remark.alias("city_remark"))
+    return top.select(*group_cols, F.col("_total").cast("bigint").alias("click_count"), remark.alias("city_remark"))
 
 
 def area_top_products(actions: DataFrame, products: DataFrame, cities: DataFrame, n: int = 3) -> DataFrame:
     """Per area, the product names with click rank <= ``n`` (ties share a rank) and their city remark.
 
     Clicks are joined to the product and city dimensions (broadcast after a row
-    count check), counted per (area, product name, city) in one partial
-    aggregation, ranked per area, and only the kept groups get a remark.
+    count check) and counted per (area, product name, city) in one partial
+    aggregation; a window per (area, product name) builds each remark, and a
+    rank per area (limited before its shuffle) keeps the top names.
     """
     clicks = actions.where(~no_id("click_product_id")).select(
         F.col("click_product_id").alias("product_id"), "city_id")
@@ -181,12 +186,9 @@ def area_top_products(actions: DataFrame, products: DataFrame, cities: DataFrame
     city = bounded_broadcast(cities.select("city_id", "city_name", "area"), DIMENSION_ROWS)
     per_city = (clicks.join(prod, "product_id").join(city, "city_id")
                       .groupBy("area", "product_name", "city_name").agg(F.count(F.lit(1)).alias("clicks")))
-    groups = per_city.groupBy("area", "product_name").agg(F.sum("clicks").alias("click_count"))
+    groups = city_share_remark(per_city, ["area", "product_name"])
     ranked = rank_per_group(groups, ["area"], [F.desc("click_count")], n)
-    kept_cities = per_city.join(ranked.select("area", "product_name"), ["area", "product_name"], "left_semi")
-    remarks = city_share_remark(kept_cities, ["area", "product_name"])
-    return (ranked.join(remarks.drop("click_count"), ["area", "product_name"])
-                  .select("area", "product_name", "click_count", "city_remark", F.col("rank").cast("int")))
+    return ranked.select("area", "product_name", "click_count", "city_remark", F.col("rank").cast("int"))
 
 
 # ---------------------------------------------------------------------------

@@ -204,18 +204,25 @@ def weighted_average_price(cart: DataFrame) -> DataFrame:
 
 
 def daily_sales_summary(cart: DataFrame, pay: DataFrame) -> DataFrame:
-    """Per (dt, dn) of either table: cart lines, orders, paid orders, sales and payment totals."""
+    """Per (dt, dn) of either table: cart lines, orders, paid orders, sales and payment totals.
+
+    Cart lines are first reduced to one row per (orderid, dt, dn), which both
+    the order counts and the paid-order check need; the distinct payment keys
+    are grouped on the same columns, so the paid flag joins without another
+    shuffle.  The busiest day and site is spread by order id throughout.
+    """
     dec = T.DecimalType(20, 2)
-    cart_side = cart.groupBy("dt", "dn").agg(
-        F.count(F.lit(1)).alias("cart_lines_count"), F.count_distinct("orderid").alias("orders"),
-        F.sum(money("sellmoney")).cast(dec).alias("sell_total"))
-    paid_keys = pay.select("orderid", "dt", "dn").distinct()
-    paid = (cart.select("orderid", "dt", "dn").distinct().join(paid_keys, ["orderid", "dt", "dn"], "left_semi")
-                .groupBy("dt", "dn").agg(F.count(F.lit(1)).alias("paid_orders")))
+    keys = ["orderid", "dt", "dn"]
+    orders = cart.groupBy(*keys).agg(F.count(F.lit(1)).alias("_lines"), F.sum(money("sellmoney")).alias("_sell"))
+    paid_keys = pay.groupBy(*keys).agg(F.lit(True).alias("_paid"))
+    flagged = orders.join(paid_keys, keys, "left")
+    cart_side = flagged.groupBy("dt", "dn").agg(
+        F.sum("_lines").alias("cart_lines_count"), F.count(F.lit(1)).alias("orders"),
+        F.count_if(F.coalesce("_paid", F.lit(False))).alias("paid_orders"), F.sum("_sell").cast(dec).alias("sell_total"))
     pay_side = pay.groupBy("dt", "dn").agg(F.sum(money("paymoney")).cast(dec).alias("pay_total"))
-    joined = cart_side.join(pay_side, ["dt", "dn"], "full_outer").join(paid, ["dt", "dn"], "left")
+    joined = cart_side.join(pay_side, ["dt", "dn"], "full_outer")
     zero = F.lit(0).cast("bigint")
-    return joined.select("dt", "dn", F.coalesce("cart_lines_count", zero).alias("cart_lines_count"),
+    return joined.select("dt", "dn", F.coalesce("cart_lines_count", zero).cast("bigint").alias("cart_lines_count"),
                          F.coalesce("orders", zero).alias("orders"), F.coalesce("paid_orders", zero).alias("paid_orders"),
                          "sell_total", "pay_total")
 
