@@ -109,3 +109,14 @@ def money(text: Column | str, precision: int = 18, scale: int = 2) -> Column:
 def epoch_ms_to_timestamp(ms: Column | str) -> Column:
     """Epoch milliseconds as a timestamp."""
     return F.timestamp_millis(col_(ms))
+
+
+def flatten_mixed(text: Column | str) -> Column:
+    """Values that are either one integer or a JSON list of integers, as one array (one level flattened).
+
+    ``3`` gives [3], ``[1,2]`` gives [1, 2]; anything else gives an empty array.
+    """
+    t = col_(text)
+    as_list = F.from_json(t, "array<bigint>")
+    as_one = F.when(to_bigint(F.trim(t)).isNotNull(), F.array(to_bigint(F.trim(t))))
+    return F.coalesce(as_list, as_one, F.array().cast("array<bigint>"))

@@ -68,3 +68,18 @@ def scaled_hash(text: Column | str, factor: int = 12) -> Column:
     """``utf16_hash(text) * factor`` wrapped to signed 32 bits; NULL text gives NULL."""
     h = utf16_hash(text).cast("bigint")
     return _signed32(F.pmod(h * F.lit(factor), F.lit(_TWO_32)))
+
+
+def register_sql_functions(spark) -> None:
+    """Register the scalar text functions for use from SQL (session-scoped SQL functions).
+
+    ``prefix_name(s)`` and ``substring_range(s, begin, end)`` behave like
+    ``prefixed`` and ``code_point_slice``.
+    """
+    spark.sql("CREATE OR REPLACE TEMPORARY FUNCTION prefix_name(s STRING) RETURNS STRING "
+              "RETURN concat('Name: ', coalesce(s, 'null'))")
+    spark.sql("CREATE OR REPLACE TEMPORARY FUNCTION substring_range(s STRING, b INT, e INT) RETURNS STRING "
+              "RETURN CASE WHEN s IS NULL THEN NULL "
+              "WHEN least(greatest(b, 0), char_length(s)) >= least(greatest(e, 0), char_length(s)) THEN '' "
+              "ELSE substring(s, least(greatest(b, 0), char_length(s)) + 1, "
+              "least(greatest(e, 0), char_length(s)) - least(greatest(b, 0), char_length(s))) END")

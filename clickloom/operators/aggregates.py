@@ -65,3 +65,45 @@ def frequency_map(df: DataFrame, group_cols: Sequence[str], item: str,
     counted = df.groupBy(*group_cols, item).agg(F.count(F.lit(1)).alias("_n"))
     return counted.groupBy(*group_cols).agg(
         F.map_from_entries(F.collect_list(F.struct(F.col(item), F.col("_n")))).alias(out_col))
+
+
+def reduce_by_key(df: DataFrame, keys: Sequence[str], value: str, out_col: str = "total") -> DataFrame:
+    """Sum ``value`` per key, combined within each task before the shuffle."""
+    return df.groupBy(*keys).agg(F.sum(value).alias(out_col))
+
+
+def count_by(df: DataFrame, cols: Sequence[str], out_col: str = "count") -> DataFrame:
+    """Frequency of each key (or of whole rows when ``cols`` are all columns)."""
+    return df.groupBy(*cols).agg(F.count(F.lit(1)).alias(out_col))
+
+
+def mean_by_key(df: DataFrame, keys: Sequence[str], value: str, out_col: str = "mean") -> DataFrame:
+    """Per key, the truncated mean of the non-NULL values: (sum, count) combined per task, then divided."""
+    return df.groupBy(*keys).agg(F.expr(f"sum(`{value}`) div nullif(count(`{value}`), 0)").cast("bigint")
+                                 .alias(out_col))
+
+
+def group_values(df: DataFrame, key: Column | str, value: str, out_col: str = "values") -> DataFrame:
+    """Per key (a column or a computed expression), the sorted list of its values.
+
+    Only for keys whose value lists are bounded; ranking or counting per key
+    should use ``ranking`` or ``count_by`` instead of a list.
+    """
+    k = F.col(key) if isinstance(key, str) else key
+    return df.groupBy(k.alias("key")).agg(F.sort_array(F.collect_list(value)).alias(out_col))
+
+
+def cogroup(frames: Sequence[DataFrame], key: str, value: str) -> DataFrame:
+    """For each key present in any input, the list of values from each input (empty when absent).
+
+    The inputs are tagged and unioned, then one aggregation builds a list per
+    input, so there is a single shuffle whatever the number of inputs.  Value
+    lists are gathered per key, so keys must have bounded lists.
+    """
+    tagged = None
+    for i, f in enumerate(frames):
+        part = f.select(F.col(key).alias("key"), F.col(value).alias("_v"), F.lit(i).alias("_side"))
+        tagged = part if tagged is None else tagged.unionByName(part)
+    lists = [F.sort_array(F.collect_list(F.when(F.col("_side") == i, F.col("_v")))).alias(f"values_{i}")
+             for i in range(len(frames))]
+    return tagged.groupBy("key").agg(*lists)

@@ -1,0 +1,41 @@
+"""Generated student and school tables partitioned by a ``partition`` column, and their partition-key join.
+
+The tables are built on the cluster from ``spark.range``; ages and partitions
+are drawn with a seeded generator, so a recomputed task draws the same values.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def student_table(spark: SparkSession, n: int = 1_000_000, partitions: int = 100, seed: int = 7) -> DataFrame:
+    """Students: id 0..n-1, name ``name<id>``, age and partition drawn from [0, 100) and [0, partitions)."""
+    return spark.range(n).select(
+        F.col("id"), F.concat(F.lit("name"), F.col("id").cast("string")).alias("name"),
+        F.floor(F.rand(seed) * 100).cast("int").alias("age"),
+        F.floor(F.rand(seed + 1) * partitions).cast("int").alias("partition"))
+
+
+def school_table(spark: SparkSession, n: int = 1_000_000, partitions: int = 100, seed: int = 11) -> DataFrame:
+    """Schools: id 0..n-1, name ``school<id>``, no age, partition drawn from [0, partitions)."""
+    return spark.range(n).select(
+        F.col("id"), F.concat(F.lit("school"), F.col("id").cast("string")).alias("name"),
+        F.lit(None).cast("int").alias("age"), F.floor(F.rand(seed) * partitions).cast("int").alias("partition"))
+
+
+def save_by_partition(df: DataFrame, path: str) -> None:
+    """Store a table as Parquet partitioned by its ``partition`` column."""
+    df.write.mode("overwrite").partitionBy("partition").parquet(path)
+
+
+def partition_key_join(students: DataFrame, schools: DataFrame, max_school_id: int = 1000) -> DataFrame:
+    """Every (student, school) pair in the same partition, for schools with id < ``max_school_id``.
+
+    Over tables stored partitioned by ``partition``, the filter on schools lets
+    Spark prune student partitions at run time (dynamic partition pruning).
+    """
+    s = schools.where(F.col("id") < max_school_id).select(F.col("id").alias("school_id"), "partition")
+    return students.select(F.col("id").alias("student_id"), "partition").join(s, "partition").select(
+        "student_id", "school_id", "partition")

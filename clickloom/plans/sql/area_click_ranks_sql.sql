@@ -1,0 +1,8 @@
+-- Per area, product names with click rank <= 3 (ties share a rank).
+WITH c AS (
+  SELECT ci.area, p.product_name, count(*) AS click_count
+  FROM user_actions a JOIN products p ON a.click_product_id = p.product_id JOIN cities ci ON a.city_id = ci.city_id
+  WHERE a.click_product_id IS NOT NULL AND a.click_product_id <> -1
+  GROUP BY 1, 2
+), r AS (SELECT *, CAST(rank() OVER (PARTITION BY area ORDER BY click_count DESC) AS INTEGER) AS rank FROM c)
+SELECT * FROM r WHERE rank <= 3

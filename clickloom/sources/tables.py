@@ -91,3 +91,23 @@ def read_stream_folder(spark: SparkSession, folder: str, schema: T.StructType,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
+
+
+def read_text_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Lines of text files arriving in ``folder`` as a stream (``value`` column)."""
+    reader = spark.readStream
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.text(folder)
+
+
+def read_kafka_values(spark: SparkSession, bootstrap_servers: str, topic: str) -> DataFrame:
+    """Subscribe to a topic and take each message value as text, with its offset and publish time.
+
+    Needs the Kafka connector on the cluster's classpath.
+    """
+    raw = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
+           .option("subscribe", topic).load())
+    from pyspark.sql import functions as F
+    return raw.select(F.col("offset").alias("msg_offset"), "topic", F.col("partition").alias("kafka_partition"),
+                      F.col("timestamp").alias("published_at"), F.col("value").cast("string").alias("value"))

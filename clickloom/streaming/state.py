@@ -105,3 +105,11 @@ def drain_with_batches(stream: DataFrame, fn: Callable[[DataFrame, int], None],
 
 def stream_workspace(spark: SparkSession, label: str) -> Workspace:
     return Workspace(spark, label)
+
+
+def transform_each_batch(stream: DataFrame, transform: Callable[[DataFrame], DataFrame], path: str,
+                         checkpoint: str, schema: T.StructType) -> "BatchLog":
+    """Apply any batch transform to each micro-batch and log its result per batch id."""
+    log = BatchLog(stream.sparkSession, path, schema)
+    drain_with_batches(stream, lambda df, batch_id: log.write(transform(df), batch_id), checkpoint)
+    return log
