@@ -25,7 +25,8 @@ from clickloom.operators.sampling import sampled_hot_keys
 from clickloom.session import Workspace
 from clickloom.sources.tables import SCHEMAS, read_table
 
-CATALOG_ROWS = 5_000_000
+# About 200 bytes per catalog row: at most ~100 MB is ever broadcast; larger catalogs are shuffle-joined.
+CATALOG_ROWS = 500_000
 HOT_COURSES = (101, 103)
 
 CATALOG_COLUMNS = ("courseid", "coursename", "status", "pointlistid", "majorid", "chapterid", "chaptername",
