@@ -106,11 +106,6 @@ def money(text: Column | str, precision: int = 18, scale: int = 2) -> Column:
     return F.trim(col_(text)).try_cast(T.DecimalType(precision, scale))
 
 
-def epoch_ms_to_timestamp(ms: Column | str) -> Column:
-    """Epoch milliseconds as a timestamp."""
-    return F.timestamp_millis(col_(ms))
-
-
 def flatten_mixed(text: Column | str) -> Column:
     """Values that are either one integer or a JSON list of integers, as one array (one level flattened).
 

@@ -43,13 +43,6 @@ def consecutive_pairs(df: DataFrame, sequence_col: str, order_cols: Sequence[Col
     return within.unionByName(crossing)
 
 
-def next_in_sequence(df: DataFrame, sequence_col: str, order_cols: Sequence[Column],
-                     value_col: str, out_col: str = "next_value") -> DataFrame:
-    """Each row with the next row's value in its sequence (NULL for the last row)."""
-    w = Window.partitionBy(sequence_col).orderBy(*order_cols)
-    return df.withColumn(out_col, F.lead(value_col).over(w))
-
-
 def prefix_max_before(df: DataFrame, order_col: Column, value_col: str, coarse_key: Column,
                       out_col: str = "max_before", buckets: int | None = None) -> DataFrame:
     """Each row with the maximum of ``value_col`` over all rows strictly earlier in ``order_col``.

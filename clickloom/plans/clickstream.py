@@ -18,7 +18,7 @@ from clickloom.functions.parsing import (id_list, id_list_has_bad_entry, is_null
                                          parse_action_time)
 from clickloom.functions.text import code_point_slice, space_tokens
 from clickloom.operators.aggregates import frequency_map
-from clickloom.operators.joins import bounded_broadcast
+from clickloom.operators.joins import bounded_broadcast, join_dimension
 from clickloom.operators.ranking import rank_per_group, top_k, top_n_per_group
 from clickloom.operators.sequences import consecutive_pairs
 from clickloom.session import Workspace, use_utc
@@ -220,16 +220,15 @@ def enrich_clicks_with_products(actions: DataFrame, products: DataFrame) -> Data
     """Every click row with its product name and channel (NULL when the product is unknown)."""
     clicks = actions.where(~no_id("click_product_id")).select(
         "session_id", "action_time", "click_category_id", "click_product_id")
-    prod = bounded_broadcast(products.select(F.col("product_id").alias("click_product_id"),
-                                             "product_name", "extend_info"), DIMENSION_ROWS)
-    return clicks.join(prod, "click_product_id", "left").select(
+    prod = products.select(F.col("product_id").alias("click_product_id"), "product_name", "extend_info")
+    return join_dimension(clicks, prod, "click_product_id", "left", DIMENSION_ROWS).select(
         "session_id", "action_time", "click_category_id", "click_product_id", "product_name", "extend_info")
 
 
 def actions_with_area(actions: DataFrame, cities: DataFrame, unknown: str = "unknown") -> DataFrame:
     """Every action with its city name and area; NULL, 0 or unlisted cities give ``unknown``."""
-    city = bounded_broadcast(cities.select("city_id", "city_name", "area"), DIMENSION_ROWS)
-    joined = actions.select("session_id", "action_time", "city_id").join(city, "city_id", "left")
+    joined = join_dimension(actions.select("session_id", "action_time", "city_id"),
+                            cities.select("city_id", "city_name", "area"), "city_id", "left", DIMENSION_ROWS)
     return joined.select("session_id", "action_time", "city_id",
                          F.coalesce("city_name", F.lit(unknown)).alias("city_name"),
                          F.coalesce("area", F.lit(unknown)).alias("area"))

@@ -9,14 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def save_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                 compression: str = "snappy", mode: str = "overwrite") -> None:
-    writer = df.write.mode(mode).option("compression", compression)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
-
 def durable(spark: SparkSession, df: DataFrame, path: str, schema=None) -> DataFrame:
     """Write ``df`` to ``path`` and return the table read back.
 
@@ -28,24 +20,3 @@ def durable(spark: SparkSession, df: DataFrame, path: str, schema=None) -> DataF
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(path)
-
-
-def save_table(df: DataFrame, name: str, mode: str = "overwrite", partition_by: list[str] | None = None,
-               bucket_by: tuple[int, str] | None = None, sort_by: list[str] | None = None,
-               fmt: str = "parquet", compression: str | None = None) -> None:
-    """Replace or append to a catalog table, optionally partitioned, bucketed and sorted."""
-    writer = df.write.mode(mode).format(fmt)
-    if compression:
-        writer = writer.option("compression", compression)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    if bucket_by:
-        writer = writer.bucketBy(bucket_by[0], bucket_by[1])
-        if sort_by:
-            writer = writer.sortBy(*sort_by)
-    writer.saveAsTable(name)
-
-
-def insert_overwrite(df: DataFrame, name: str) -> None:
-    """Overwrite an existing table's contents, matching columns by position."""
-    df.write.insertInto(name, overwrite=True)

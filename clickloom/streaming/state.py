@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from clickloom.session import Workspace
 
 
 def _fs(spark: SparkSession, path: str):
@@ -103,10 +102,6 @@ def drain_with_batches(stream: DataFrame, fn: Callable[[DataFrame, int], None],
     return run_until_drained(query)
 
 
-def stream_workspace(spark: SparkSession, label: str) -> Workspace:
-    return Workspace(spark, label)
-
-
 def transform_each_batch(stream: DataFrame, transform: Callable[[DataFrame], DataFrame], path: str,
                          checkpoint: str, schema: T.StructType) -> "BatchLog":
     """Apply any batch transform to each micro-batch and log its result per batch id."""

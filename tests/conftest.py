@@ -2,19 +2,16 @@ import os
 import tempfile
 
 import pytest
-from pyspark.sql import SparkSession
+
+from clickloom.session import build_session
 
 
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    session = (SparkSession.builder.master("local[4]").appName("clickloom-tests")
-               .config("spark.sql.shuffle.partitions", "8")
-               .config("spark.sql.session.timeZone", "UTC")
-               .config("spark.ui.enabled", "false")
-               .config("spark.sql.adaptive.enabled", "true")
-               .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
-               .getOrCreate())
+    session = build_session("local[4]", shuffle_partitions=8, app_name="clickloom-tests",
+                            conf={"spark.sql.warehouse.dir": os.path.join(scratch, "warehouse"),
+                                  "spark.ui.showConsoleProgress": "false"})
     if not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
     session.sparkContext.setLogLevel("ERROR")

@@ -2,8 +2,6 @@
 
 import random
 
-from pyspark.sql import functions as F
-
 from clickloom.functions.parsing import ad_message, id_list, id_list_has_bad_entry, money, parse_log_time
 from clickloom.functions.text import code_point_slice, prefixed, scaled_hash, space_tokens, utf16_hash
 
