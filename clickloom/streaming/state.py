@@ -67,6 +67,59 @@ class VersionedTable:
                 .withColumnRenamed("v", "version"))
 
 
+class PartitionedVersionedTable:
+    """State split into partitions (one per day, say) where a batch rewrites only the partitions it touches.
+
+    Layout: ``<path>/v=<batch_id>/<part_col>=<value>/``.  A partition's content
+    as of a batch is its copy in the newest complete version older than that
+    batch that wrote it.  Each batch costs the size of the partitions it
+    touches, not the size of the whole state, and a retried batch rewrites its
+    own version only.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, part_col: str):
+        self.spark, self.path, self.schema, self.part_col = spark, path.rstrip("/"), schema, part_col
+
+    def index(self) -> dict[str, list[int]]:
+        """Partition value -> sorted complete versions holding it."""
+        from urllib.parse import unquote
+        fs, hpath, jvm = _fs(self.spark, self.path)
+        found: dict[str, list[int]] = {}
+        if not fs.exists(hpath):
+            return found
+        prefix = f"{self.part_col}="
+        for status in fs.listStatus(hpath):
+            name = status.getPath().getName()
+            if not name.startswith("v=") or not fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                continue
+            for part in fs.listStatus(status.getPath()):
+                pname = part.getPath().getName()
+                if part.isDirectory() and pname.startswith(prefix):
+                    found.setdefault(unquote(pname[len(prefix):]), []).append(int(name[2:]))
+        return {k: sorted(v) for k, v in found.items()}
+
+    def read(self, before: int | None = None, parts: list[str] | None = None) -> DataFrame:
+        """Current content of ``parts`` (all when None) as of batch ``before`` (newest when None)."""
+        from urllib.parse import quote
+        chosen = []
+        for value, versions in self.index().items():
+            if parts is not None and value not in parts:
+                continue
+            usable = [v for v in versions if before is None or v < before]
+            if usable:
+                chosen.append(f"{self.path}/v={usable[-1]}/{self.part_col}={quote(value, safe='')}")
+        if not chosen:
+            return self.spark.createDataFrame([], self.schema)
+        full = T.StructType([*self.schema.fields, T.StructField("v", T.LongType())])
+        return (self.spark.read.schema(full).option("basePath", self.path).parquet(*chosen)
+                .select(*self.schema.fieldNames()))
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        """Store the new content of every partition present in ``df`` as version ``batch_id``."""
+        (df.select(*self.schema.fieldNames()).write.mode("overwrite").partitionBy(self.part_col)
+           .parquet(f"{self.path}/v={batch_id}"))
+
+
 class BatchLog:
     """Append-only output written per batch id (``<path>/batch=<id>``); a retry replaces its own batch."""
 

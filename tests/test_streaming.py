@@ -81,7 +81,7 @@ def blacklist_by_hand(events, threshold=30):
 def run_blacklist_on(spark, batches):
     folder = stage(batches, CLICK_SCHEMA)
     stream = stream_ads.parse_click_stream(read_stream_folder(spark, folder, SCHEMAS["ad_click_messages"], 1))
-    state = stream_ads.run_blacklist(spark, stream, Workspace(spark, "test_blacklist")).latest()
+    state = stream_ads.run_blacklist(spark, stream, Workspace(spark, "test_blacklist")).read()
     return (sorted(tuple(r) for r in stream_ads.counters_of(state).collect()),
             sorted(r[0] for r in stream_ads.bans_of(state).collect()))
 
@@ -227,3 +227,20 @@ def test_alerts_flag_every_transaction_by_default(spark):
     big = txns.write_alerts(spark, stream_ads.read_table_stream(spark, folder, "account_txns"), ws2,
                             F.col("amount") >= 500)
     assert big.count() == read_table(spark, folder, "account_txns").where("amount >= 500").count()
+
+
+def test_blacklist_rewrites_only_touched_days(spark):
+    day2 = 86400
+    events = [(0, 1, 1)] * 5 + [(0, 3, 2)] * 30 + [(day2, 2, 1)] * 4 + [(day2 + 3, 2, 1)] * 3
+    msgs = clicks(events)
+    folder = stage([msgs[:35], msgs[35:39], msgs[39:]], CLICK_SCHEMA)
+    stream = stream_ads.parse_click_stream(read_stream_folder(spark, folder, SCHEMAS["ad_click_messages"], 1))
+    state = stream_ads.run_blacklist(spark, stream, Workspace(spark, "test_days"))
+    index = state.index()
+    assert index["2024-03-01"] == [0]
+    assert index["2024-03-02"] == [1, 2]
+    # The ban list is rewritten by every batch, including an empty one that only advances the watermark.
+    assert index[stream_ads.BANS_PART][:3] == [0, 1, 2]
+    got = sorted(tuple(r) for r in stream_ads.counters_of(state.read()).collect())
+    assert got == [("2024-03-01", 1, 1, 5), ("2024-03-02", 2, 1, 7)]
+    assert [r[0] for r in stream_ads.bans_of(state.read()).collect()] == [3]
