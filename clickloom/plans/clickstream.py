@@ -460,3 +460,19 @@ def split_keywords_lateral_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mean_page_per_user_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return mean_page_per_user(read_table(spark, data_dir, "user_actions"))
+
+
+def top_keywords_per_day(actions: DataFrame, n: int = 10) -> DataFrame:
+    """Per action date, the ``n`` most searched exact keyword texts, ties by keyword, ranked 1..n.
+
+    Searches are counted per (day, keyword) with partial aggregation, and the
+    per-day limit is applied within each task before the shuffle by day.
+    """
+    counts = _searches(actions).groupBy("action_date", F.col("search_keyword").alias("keyword")).agg(
+        F.count(F.lit(1)).alias("searches"))
+    ranked = top_n_per_group(counts, ["action_date"], [F.desc("searches"), F.asc("keyword")], n)
+    return ranked.select("action_date", "keyword", "searches", F.col("rank").cast("int"))
+
+
+def top_keywords_per_day_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return top_keywords_per_day(read_table(spark, data_dir, "user_actions"))

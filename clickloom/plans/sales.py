@@ -228,6 +228,14 @@ def daily_sales_summary(cart: DataFrame, pay: DataFrame) -> DataFrame:
                          "sell_total", "pay_total")
 
 
+def top_courses_per_day(cart: DataFrame, n: int = 3) -> DataFrame:
+    """Per (dt, dn), the ``n`` courses with the most valid line money, ties by course id, ranked 1..n."""
+    sums = cart.groupBy("dt", "dn", "courseid").agg(
+        F.sum(money("sellmoney")).cast(T.DecimalType(20, 2)).alias("sales")).where(F.col("sales").isNotNull())
+    ranked = top_n_per_group(sums, ["dt", "dn"], [F.desc("sales"), F.asc("courseid")], n)
+    return ranked.select("dt", "dn", "courseid", "sales", F.col("rank").cast("int"))
+
+
 # ---------------------------------------------------------------------------
 # Table layouts
 # ---------------------------------------------------------------------------
@@ -421,3 +429,7 @@ def weighted_average_price_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_sales_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     cart, pay = _tables(spark, data_dir, "cart_lines", "course_payments")
     return daily_sales_summary(cart, pay)
+
+
+def top_courses_per_day_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return top_courses_per_day(read_table(spark, data_dir, "cart_lines"))
