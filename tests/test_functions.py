@@ -24,10 +24,12 @@ def java_split_space(s: str) -> list[str]:
 
 
 def test_id_list_keeps_valid_entries_in_order(spark):
-    rows = [("1, 2,,x,3,",), ("null",), (None,), ("7",), (" ",), ("-4,99999999999999999999",)]
+    rows = [("1, 2,,x,3,",), ("null",), (None,), ("7",), (" ",), ("-4,99999999999999999999",), ("1 2,3",),
+            ("5,\n",), ("", ), (" 8 , 9 ,",), ("-",)]
     df = spark.createDataFrame(rows, "s string")
     got = [tuple(r) for r in df.select(id_list("s"), id_list_has_bad_entry("s")).collect()]
-    assert got == [([1, 2, 3], True), (None, False), (None, False), ([7], False), ([], False), ([-4], True)]
+    assert got == [([1, 2, 3], True), (None, False), (None, False), ([7], False), ([], False), ([-4], True),
+                   ([3], True), ([5], True), ([], False), ([8, 9], False), ([], True)]
 
 
 def test_ad_message_needs_exactly_five_fields_and_integers(spark):
