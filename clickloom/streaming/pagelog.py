@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from clickloom.functions.parsing import INTEGER_TEXT
 from clickloom.session import Workspace, use_utc
 from clickloom.sources.tables import read_table_stream
-from clickloom.streaming.ads import DEDUP_DELAY, click_stream
+from clickloom.streaming.ads import DEDUP_DELAY, click_stream, run_updates
 from clickloom.streaming.state import BatchLog, VersionedTable, drain_with_batches
 from clickloom.streaming.visits import dropped_rows, run_late_filter
 
@@ -98,16 +98,16 @@ def latest_docs(rows: DataFrame) -> DataFrame:
     return best.select("uid", "b.reqtime", "b.msg_offset", "b.doc")
 
 
-def run_latest_docs(spark: SparkSession, stream: DataFrame, ws: Workspace) -> VersionedTable:
-    store = VersionedTable(spark, ws.sub("user_docs"), DOC_SCHEMA)
+def run_latest_docs(spark: SparkSession, stream: DataFrame, ws: Workspace) -> DataFrame:
+    """Keep the latest document per uid in the stream's own aggregation state and log each batch's changes.
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        docs = batch.where(F.col("uid_is_string") & (F.col("uid") != F.lit(""))).select(
-            "uid", "reqtime", "msg_offset", F.col("value").alias("doc"))
-        store.write(latest_docs(store.before(batch_id).unionByName(docs)), batch_id)
-
-    drain_with_batches(stream, apply, ws.sub("checkpoint"))
-    return store
+    Each micro-batch emits only the uids whose document changed; the keyed
+    store is the newest emitted row per uid, so a batch costs its own changes,
+    not a rewrite of every document.
+    """
+    docs = stream.where(F.col("uid_is_string") & (F.col("uid") != F.lit(""))).select(
+        "uid", "reqtime", "msg_offset", F.col("value").alias("doc"))
+    return run_updates(spark, latest_docs(docs), ["uid"], ws, DOC_SCHEMA)
 
 
 # ---------------------------------------------------------------------------
@@ -166,7 +166,7 @@ def stream_page_log_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_latest_user_doc_job(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = Workspace(spark, "stream_latest_user_doc")
-    return run_latest_docs(spark, page_log_stream(spark, data_dir), ws).latest()
+    return run_latest_docs(spark, page_log_stream(spark, data_dir), ws)
 
 
 def stream_pv_uv_job(spark: SparkSession, data_dir: str) -> DataFrame:

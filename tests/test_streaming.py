@@ -244,3 +244,13 @@ def test_blacklist_rewrites_only_touched_days(spark):
     got = sorted(tuple(r) for r in stream_ads.counters_of(state.read()).collect())
     assert got == [("2024-03-01", 1, 1, 5), ("2024-03-02", 2, 1, 7)]
     assert [r[0] for r in stream_ads.bans_of(state.read()).collect()] == [3]
+
+
+def test_latest_docs_same_over_many_batches(spark):
+    folder = data_dir("sf0.001")
+    staged = stage_table(folder, "page_log_messages", "published_at", 3)
+    stream = pagelog.parse_page_log(read_stream_folder(spark, staged, SCHEMAS["page_log_messages"], 1)).where(
+        "is_valid").withWatermark("published_at", "10 minutes").dropDuplicates(["msg_offset", "published_at"])
+    result = pagelog.run_latest_docs(spark, stream, Workspace(spark, "test_docs"))
+    from clickloom.plans import reference_sql
+    assert_same_rows(result, reference_sql("stream_latest_user_doc"), folder)
