@@ -254,3 +254,45 @@ def test_latest_docs_same_over_many_batches(spark):
     result = pagelog.run_latest_docs(spark, stream, Workspace(spark, "test_docs"))
     from clickloom.plans import reference_sql
     assert_same_rows(result, reference_sql("stream_latest_user_doc"), folder)
+
+
+def top2_by_hand(batches):
+    """Per batch, the top-2 changes stated directly: compare each account's top 2 before and after the batch."""
+    state, out = {}, []
+    for batch_id, rows in enumerate(batches):
+        touched = {}
+        for r in rows:
+            if r["amount"] is not None:
+                touched.setdefault(r["account_id"], []).append(r["amount"])
+        for account, amounts in touched.items():
+            old = state.get(account, [])
+            new = sorted(old + amounts, reverse=True)[:2]
+            for rank in (1, 2):
+                o = old[rank - 1] if len(old) >= rank else None
+                n = new[rank - 1] if len(new) >= rank else None
+                if o != n:
+                    if o is not None:
+                        out.append((batch_id, account, rank, o, False))
+                    if n is not None:
+                        out.append((batch_id, account, rank, n, True))
+            state[account] = new
+    return sorted(out)
+
+
+def test_top2_changes_equal_direct_statement(spark):
+    import datetime as dt
+    rng = random.Random(4)
+    t = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
+    schema = pa.schema([("txn_id", pa.int64()), ("account_id", pa.int64()), ("txn_ts", pa.timestamp("us", tz="UTC")),
+                        ("amount", pa.float64())])
+    batches, txn = [], 0
+    for _ in range(4):
+        rows = []
+        for _ in range(rng.randint(1, 30)):
+            rows.append({"txn_id": txn, "account_id": rng.choice([1, 2, 3]), "txn_ts": t,
+                         "amount": rng.choice([None, 0.5, 0.5, 750.0, float(rng.randint(1, 50))])})
+            txn += 1
+        batches.append(rows)
+    stream = read_stream_folder(spark, stage(batches, schema), SCHEMAS["account_txns"], 1)
+    got = sorted(tuple(r) for r in txns.run_top2(spark, stream, Workspace(spark, "test_top2_random")).read().collect())
+    assert got == top2_by_hand(batches)
