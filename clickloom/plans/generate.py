@@ -27,7 +27,7 @@ def school_table(spark: SparkSession, n: int = 1_000_000, partitions: int = 100,
 
 def save_by_partition(df: DataFrame, path: str) -> None:
     """Store a table as Parquet partitioned by its ``partition`` column."""
-    df.write.mode("overwrite").partitionBy("partition").parquet(path)
+    df.write.partitionBy("partition").parquet(path)
 
 
 def partition_key_join(students: DataFrame, schools: DataFrame, max_school_id: int = 1000) -> DataFrame:

@@ -47,13 +47,13 @@ def actions_text_roundtrip(spark: SparkSession, actions: DataFrame, folder: str,
     """Write actions as delimited lines (one file per partition), list rejects, and parse the lines back."""
     writable, rejects = actions_as_lines(actions, sep)
     write_delimited(writable, folder, sep)
-    rejects.write.mode("overwrite").parquet(reject_folder)
+    rejects.write.parquet(reject_folder)
     return read_delimited(spark, folder, sep, SCHEMAS["user_actions"])
 
 
 def typed_record_roundtrip(spark: SparkSession, actions: DataFrame, folder: str) -> DataFrame:
     """Save typed actions (arrays, dates, timestamps) and reload them with the declared schema."""
-    typed_actions(actions).write.mode("overwrite").parquet(folder)
+    typed_actions(actions).write.parquet(folder)
     return spark.read.schema(TYPED_ACTIONS_SCHEMA).parquet(folder)
 
 

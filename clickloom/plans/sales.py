@@ -291,7 +291,7 @@ def compact_files(spark: SparkSession, source: str, target: str, target_file_byt
     that many writers.  Returns the number of files requested.
     """
     files = max(1, -(-_data_bytes(spark, source) // target_file_bytes))
-    spark.read.parquet(source).repartition(files).write.mode("overwrite").parquet(target)
+    spark.read.parquet(source).repartition(files).write.parquet(target)
     return files
 
 

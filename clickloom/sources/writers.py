@@ -15,7 +15,7 @@ def durable(spark: SparkSession, df: DataFrame, path: str, schema=None) -> DataF
     Later steps read the stored files, so they neither recompute ``df`` nor
     depend on its lineage; a lost executor costs a re-read, not a re-run.
     """
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)

@@ -174,7 +174,7 @@ def stream_pv_uv_job(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     ws = Workspace(spark, "stream_pv_uv")
     result, state = run_pv_uv(spark, page_log_stream(spark, data_dir), ws)
-    dropped_rows(state).write.mode("overwrite").parquet(ws.sub("dropped_late"))
+    dropped_rows(state).write.parquet(ws.sub("dropped_late"))
     return result
 
 

@@ -159,7 +159,7 @@ def stream_late_visits_job(spark: SparkSession, data_dir: str, delay_seconds: in
                            T.StructField("window_end", T.TimestampType())])
     kept, state = run_late_filter(spark, stream, ws, F.col("received_at"), F.unix_micros("received_at"),
                                   "open_time", F.col("window_end"), delay_seconds, schema)
-    dropped_rows(state).write.mode("overwrite").parquet(ws.sub("dropped_late"))
+    dropped_rows(state).write.parquet(ws.sub("dropped_late"))
     return kept.read().groupBy("browser", "window_start", "window_end").agg(F.count(F.lit(1)).alias("visits"))
 
 
