@@ -95,3 +95,30 @@ def test_partition_aware_jobs_follow_input_partitions(spark):
     assert partitions.page_seeded_fold(actions, 10).first()["page_total"] == total + 10 * (n + 1)
     maxima = partitions.page_shard_maxima(actions).collect()
     assert len(maxima) <= n and all(r["maxima_sum"] == sum(m["max_page_id"] for m in maxima) for r in maxima)
+
+
+def test_access_log_good_plus_rejected_is_input(spark):
+    from clickloom.session import Workspace
+    folder = data_dir("odd")
+    lines = clickstream.read_table(spark, folder, "access_log_lines")
+    ws = Workspace(spark, "test_access")
+    good = logs.parse_access_log(spark, lines, ws.sub("good"), ws.sub("bad"))
+    bad = spark.read.parquet(ws.sub("bad"))
+    assert good.count() + bad.count() == lines.count()
+    assert bad.where("reason IS NULL").count() == 0
+
+
+def test_whole_files_hold_lines_without_final_newline(spark):
+    import os
+    from clickloom.session import Workspace
+    folder = data_dir("sf0.001")
+    lines = clickstream.read_table(spark, folder, "access_log_lines")
+    ws = Workspace(spark, "test_whole")
+    logs.access_files_whole(spark, lines, ws.sub("files"))
+    first = lines.select("log_file").first()[0]
+    root = ws.sub("files")
+    root = root[len("file:"):] if root.startswith("file:") else root
+    with open(os.path.join(root, first), encoding="utf-8", newline="") as fh:
+        content = fh.read()
+    ordered = [r["line"] for r in lines.collect() if r["log_file"] == first]
+    assert content == "\n".join(ordered)
