@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_BROADCAST_ROWS = 1_000_000
@@ -78,3 +78,34 @@ def salted_join(fact: DataFrame, dim: DataFrame, keys: Sequence[str], hot_keys:
     if strategy:
         salted_dim = salted_dim.hint(strategy)
     return salted_fact.join(salted_dim, [*keys, "_salt"], how).drop("_salt")
+
+
+def small_preserving_left_join(small: DataFrame, big: DataFrame, keys: Sequence[str],
+                               small_condition: Column | None = None,
+                               max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``small LEFT JOIN big ON keys [AND small_condition]`` without shuffling ``big`` by its keys.
+
+    A left join that preserves a small table cannot broadcast it, and adaptive
+    execution cannot split a skewed key on the other side.  Written instead as
+    the matches (``big`` inner-joined to the broadcast ``small``) plus the
+    ``small`` rows without a match, found against the distinct keys of ``big``,
+    the result is the same and a hot key of ``big`` never lands in one task.
+    ``small_condition`` may only use ``small``'s columns.  A ``small`` table
+    over ``max_rows`` rows gets the plain left join.
+    """
+    out_cols = [*small.columns, *[c for c in big.columns if c not in keys]]
+    if not within_rows(small, max_rows):
+        renamed = big.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in big.columns])
+        on = None if small_condition is None else small_condition
+        for k in keys:
+            eq = small[k] == renamed[f"_r_{k}"]
+            on = eq if on is None else on & eq
+        return small.join(renamed, on, "left").select(*out_cols)
+    eligible = small if small_condition is None else small.where(small_condition)
+    matched = big.join(F.broadcast(eligible), list(keys), "inner")
+    big_keys = big.select(*keys).distinct()
+    unmatched = eligible.join(big_keys, list(keys), "left_anti")
+    if small_condition is not None:
+        unmatched = unmatched.unionByName(small.where(~F.coalesce(small_condition, F.lit(False))))
+    missing = [F.lit(None).cast(big.schema[c].dataType).alias(c) for c in big.columns if c not in keys]
+    return matched.unionByName(unmatched.select(*small.columns, *missing)).select(*out_cols)

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from clickloom.functions.parsing import money
 from clickloom.operators.aggregates import row_salt, salted_sum
-from clickloom.operators.joins import bounded_broadcast, salted_join
+from clickloom.operators.joins import bounded_broadcast, salted_join, small_preserving_left_join
 from clickloom.operators.profile import profile_columns
 from clickloom.operators.ranking import top_k, top_n_per_group
 from clickloom.operators.sampling import sampled_hot_keys
@@ -76,18 +76,12 @@ def salted_sales_detail(cart: DataFrame, catalog: DataFrame, pay: DataFrame,
 def sales_detail_by_course(catalog: DataFrame, cart: DataFrame, pay: DataFrame) -> DataFrame:
     """Every catalog row with its cart lines on courseid only, then payments on orderid only.
 
-    Written as matched rows (cart lines inner-joined to the broadcast catalog)
-    plus catalog rows whose course has no cart line, which equals the left join
-    from the catalog but never shuffles cart lines by their (skewed) course.
+    The join from the catalog preserves the small side, so it runs as matches
+    against the broadcast catalog plus catalog rows without cart lines; cart
+    lines are never shuffled by their (skewed) course.
     """
-    cat = _catalog(catalog)
     cart_lines = _cart(cart).drop("dt", "dn")
-    matched = cart_lines.join(bounded_broadcast(cat, CATALOG_ROWS), "courseid", "inner")
-    sold = cart_lines.select("courseid").distinct()
-    unmatched = (cat.join(sold, "courseid", "left_anti")
-                    .select(*[F.lit(None).cast(cart_lines.schema[c].dataType).alias(c)
-                              for c in cart_lines.columns if c != "courseid"], *cat.columns))
-    with_cart = matched.unionByName(unmatched)
+    with_cart = small_preserving_left_join(_catalog(catalog), cart_lines, ["courseid"], max_rows=CATALOG_ROWS)
     return with_cart.join(_pay(pay).drop("dt", "dn"), "orderid", "left").select(*DETAIL_COLUMNS)
 
 
@@ -150,21 +144,29 @@ def order_range_payment_join(pay: DataFrame, cart: DataFrame, low: str = "odid-9
 
 
 def join_predicate_placement(catalog: DataFrame, cart: DataFrame) -> DataFrame:
-    """Six catalog-to-cart joins on (courseid, dt, dn), showing a filter in ON versus WHERE."""
-    l_ = catalog.select("courseid", "coursename", "dt", "dn").alias("l")
-    r_ = cart.select("courseid", "coursename", "dt", "dn").alias("r")
-    keys = (F.col("l.courseid") == F.col("r.courseid")) & (F.col("l.dt") == F.col("r.dt")) & \
-           (F.col("l.dn") == F.col("r.dn"))
-    out = [F.col("l.courseid").alias("l_courseid"), F.col("l.coursename").alias("l_coursename"),
-           F.col("r.courseid").alias("r_courseid"), F.col("r.coursename").alias("r_coursename")]
-    lc, rc = F.col("l.courseid"), F.col("r.courseid")
+    """Six catalog-to-cart joins on (courseid, dt, dn), showing a filter in ON versus WHERE.
+
+    In a left join, a filter in ON keeps every catalog row and only limits the
+    matches; the same filter in WHERE drops rows.  A filter on the cart's
+    course id in ON equals one on the catalog's, since matched rows share it.
+    The left joins preserve the small catalog, so they run as broadcast matches
+    plus unmatched catalog rows (``small_preserving_left_join``); the cart is
+    never shuffled by its hot keys.
+    """
+    keys = ["courseid", "dt", "dn"]
+    l_ = catalog.select(*keys, F.col("courseid").alias("l_courseid"), F.col("coursename").alias("l_coursename"))
+    r_ = cart.select(*keys, F.col("courseid").alias("r_courseid"), F.col("coursename").alias("r_coursename"))
+    out = ["l_courseid", "l_coursename", "r_courseid", "r_coursename"]
+    small = bounded_broadcast(l_, CATALOG_ROWS)
+    inner = r_.join(small, keys, "inner")
     variants = {
-        "inner_on": l_.join(r_, keys & (lc < 2), "inner"),
-        "inner_where": l_.join(r_, keys, "inner").where(lc < 2),
-        "left_on_left": l_.join(r_, keys & (lc < 2), "left"),
-        "left_where_left": l_.join(r_, keys, "left").where(lc < 2),
-        "left_on_right": l_.join(r_, keys & (rc < 2), "left"),
-        "left_where_right": l_.join(r_, keys, "left").where(rc < 5),
+        "inner_on": r_.join(small.where(F.col("l_courseid") < 2), keys, "inner"),
+        "inner_where": inner.where(F.col("l_courseid") < 2),
+        "left_on_left": small_preserving_left_join(l_, r_, keys, F.col("l_courseid") < 2, CATALOG_ROWS),
+        "left_where_left": small_preserving_left_join(l_.where(F.col("l_courseid") < 2), r_, keys,
+                                                      max_rows=CATALOG_ROWS),
+        "left_on_right": small_preserving_left_join(l_, r_, keys, F.col("l_courseid") < 2, CATALOG_ROWS),
+        "left_where_right": inner.where(F.col("r_courseid") < 5),
     }
     parts = [df.select(F.lit(name).alias("variant"), *out) for name, df in variants.items()]
     result = parts[0]

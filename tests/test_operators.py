@@ -176,3 +176,18 @@ def test_profile_exact_and_approximate(spark):
     big = spark.range(0, 50000).select((F.col("id") % 20000).alias("k"))
     approx = profile_columns(big, exact=False).first()
     assert abs(approx["approx_distinct"] - 20000) <= 0.05 * 20000
+
+
+def test_small_preserving_left_join_equals_left_join(spark):
+    from clickloom.operators.joins import small_preserving_left_join
+    fact, dim = _skewed(spark)
+    small = dim.withColumnRenamed("name", "dim_name")
+    big = fact.withColumn("amount", F.length("o"))
+    plain = small.alias("s").join(big.alias("b"), (F.col("s.k") == F.col("b.k")) & (F.col("s.d") == F.col("b.d"))
+                                  & (F.col("s.k") < 10), "left").select("s.k", "s.d", "dim_name", "o", "amount")
+    unconditioned = small.join(big, ["k", "d"], "left").select("k", "d", "dim_name", "o", "amount")
+    for bound in (1000, 1):
+        got = small_preserving_left_join(small, big, ["k", "d"], F.col("k") < 10, max_rows=bound)
+        assert rows(got.select("k", "d", "dim_name", "o", "amount")) == rows(plain)
+        got = small_preserving_left_join(small, big, ["k", "d"], max_rows=bound)
+        assert rows(got.select("k", "d", "dim_name", "o", "amount")) == rows(unconditioned)
