@@ -8,6 +8,7 @@ import time
 from collections import defaultdict
 
 import pyarrow as pa
+import pytest
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
@@ -78,10 +79,10 @@ def blacklist_by_hand(events, threshold=30):
     return sorted((k[0], k[1], k[2], v) for k, v in counters.items()), sorted(banned)
 
 
-def run_blacklist_on(spark, batches):
+def run_blacklist_on(spark, batches, threshold=30):
     folder = stage(batches, CLICK_SCHEMA)
     stream = stream_ads.parse_click_stream(read_stream_folder(spark, folder, SCHEMAS["ad_click_messages"], 1))
-    state = stream_ads.run_blacklist(spark, stream, Workspace(spark, "test_blacklist")).read()
+    state = stream_ads.run_blacklist(spark, stream, Workspace(spark, "test_blacklist"), threshold).read()
     return (sorted(tuple(r) for r in stream_ads.counters_of(state).collect()),
             sorted(r[0] for r in stream_ads.bans_of(state).collect()))
 
@@ -93,16 +94,17 @@ def test_blacklist_golden_cases(spark):
     assert run_blacklist_on(spark, [clicks([(0, 2, 1)] * 30)]) == ([], [2])
 
 
-def test_blacklist_equals_sequential_rules(spark):
-    rng = random.Random(9)
-    events = sorted((rng.randint(0, 40), rng.choice([1, 2, 3, 4]), rng.choice([1, 2])) for _ in range(700))
+@pytest.mark.parametrize("seed,threshold,n", [(9, 30, 700), (1, 5, 300), (2, 8, 500)])
+def test_blacklist_equals_sequential_rules(spark, seed, threshold, n):
+    rng = random.Random(seed)
+    events = sorted((rng.randint(0, 40), rng.choice([1, 2, 3, 4]), rng.choice([1, 2])) for _ in range(n))
     msgs = clicks(events)
     # Split at 3-second slot boundaries into uneven micro-batches, and also run as one batch.
-    cuts = [i for i in range(1, len(events)) if events[i][0] // 3 != events[i - 1][0] // 3][::4]
+    cuts = [i for i in range(1, len(events)) if events[i][0] // 3 != events[i - 1][0] // 3][::rng.randint(2, 5)]
     bounds = [0, *cuts, len(msgs)]
-    many = run_blacklist_on(spark, [msgs[a:b] for a, b in zip(bounds, bounds[1:])])
-    one = run_blacklist_on(spark, [msgs])
-    assert many == one == blacklist_by_hand(events)
+    many = run_blacklist_on(spark, [msgs[a:b] for a, b in zip(bounds, bounds[1:])], threshold)
+    one = run_blacklist_on(spark, [msgs], threshold)
+    assert many == one == blacklist_by_hand(events, threshold)
 
 
 def test_repeated_batch_changes_nothing(spark):
