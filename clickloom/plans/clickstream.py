@@ -22,6 +22,7 @@ from clickloom.operators.joins import bounded_broadcast, join_dimension
 from clickloom.operators.ranking import rank_per_group, top_k, top_n_per_group
 from clickloom.operators.sequences import consecutive_pairs
 from clickloom.session import Workspace, use_utc
+from clickloom.sources.files import from_collection
 from clickloom.sources.tables import read_table
 from clickloom.sources.writers import durable
 
@@ -122,8 +123,8 @@ def page_flow_conversion(spark: SparkSession, actions: DataFrame, path: Sequence
     order = [F.col("ts"), F.col("page_id").isNull(), F.col("page_id")]
     bucket = F.floor(F.unix_seconds("ts") / bucket_seconds)
     pairs = consecutive_pairs(kept, "session_id", order, "page_id", bucket)
-    steps = spark.createDataFrame([(int(a), int(b)) for a, b in zip(path, path[1:])],
-                                  "from_page bigint, to_page bigint")
+    steps = from_collection(spark, [(int(a), int(b)) for a, b in zip(path, path[1:])],
+                            "from_page bigint, to_page bigint")
     moves = (pairs.join(F.broadcast(steps), (pairs.value == steps.from_page) & (pairs.next_value == steps.to_page))
                   .groupBy("from_page", "to_page").agg(F.count(F.lit(1)).alias("moves")))
     visits = (kept.where(F.col("page_id").isin([int(p) for p in path[:-1]]))
