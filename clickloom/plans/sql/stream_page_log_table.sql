@@ -3,7 +3,7 @@ WITH m AS (
   SELECT DISTINCT msg_offset, published_at, value FROM page_log_messages
   WHERE json_valid(value) AND json_type(value) = 'OBJECT'
 )
-SELECT msg_offset, published_at,
+SELECT msg_offset, published_at AT TIME ZONE 'UTC' AS published_at,
   json_extract_string(value, '$.ext') AS ext, json_extract_string(value, '$.os') AS os,
   json_extract_string(value, '$.agent_id') AS agent_id, json_extract_string(value, '$.openid') AS openid,
   json_extract_string(value, '$.ctx') AS ctx, json_extract_string(value, '$.ip') AS ip,
