@@ -477,3 +477,43 @@ def top_keywords_per_day(actions: DataFrame, n: int = 10) -> DataFrame:
 
 def top_keywords_per_day_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_keywords_per_day(read_table(spark, data_dir, "user_actions"))
+
+
+def category_funnel(actions: DataFrame) -> DataFrame:
+    """Per category: sessions that clicked it, and how many of them later ordered or paid it in the same session.
+
+    Rows with a malformed action time are left out.  "Later" is strictly after
+    the session's first click on the category.  One aggregation per (session,
+    category) holds the first click and the last order and payment times, so a
+    long session is combined within tasks before any shuffle.
+    """
+    ts = parse_action_time("action_time")
+    kept = actions.select("session_id", ts.alias("ts"), "click_category_id", "order_category_ids",
+                          "pay_category_ids").where(F.col("ts").isNotNull())
+    events = kept.select("session_id", "ts", F.inline(F.concat(
+        F.when(~no_id("click_category_id"), F.array(F.struct(F.col("click_category_id").alias("category_id"),
+                                                              F.lit(_CLICK).alias("kind"))))
+         .otherwise(F.array().cast("array<struct<category_id:bigint,kind:int>>")),
+        F.coalesce(F.transform(id_list("order_category_ids"),
+                               lambda x: F.struct(x.alias("category_id"), F.lit(_ORDER).alias("kind"))),
+                   F.array().cast("array<struct<category_id:bigint,kind:int>>")),
+        F.coalesce(F.transform(id_list("pay_category_ids"),
+                               lambda x: F.struct(x.alias("category_id"), F.lit(_PAY).alias("kind"))),
+                   F.array().cast("array<struct<category_id:bigint,kind:int>>")))))
+    k = F.col("kind")
+    per_session = events.groupBy("session_id", "category_id").agg(
+        F.min(F.when(k == _CLICK, F.col("ts"))).alias("first_click"),
+        F.max(F.when(k == _ORDER, F.col("ts"))).alias("last_order"),
+        F.max(F.when(k == _PAY, F.col("ts"))).alias("last_pay")).where(F.col("first_click").isNotNull())
+    counts = per_session.groupBy("category_id").agg(
+        F.count(F.lit(1)).alias("clicked_sessions"),
+        F.count_if(F.col("last_order") > F.col("first_click")).alias("ordered_sessions"),
+        F.count_if(F.col("last_pay") > F.col("first_click")).alias("paid_sessions"))
+    return counts.select("category_id", "clicked_sessions", "ordered_sessions", "paid_sessions",
+                         (F.col("ordered_sessions") / F.col("clicked_sessions")).alias("order_rate"),
+                         (F.col("paid_sessions") / F.col("clicked_sessions")).alias("pay_rate"))
+
+
+def category_funnel_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_utc(spark)
+    return category_funnel(read_table(spark, data_dir, "user_actions"))
