@@ -2,7 +2,7 @@
 
 import pytest
 
-from clickloom.plans import ads, clickstream, logs, partitions, reference_sql, reference_sql_names, roundtrips, sales
+from clickloom.plans import ads, clickstream, job_sql, job_sql_names, logs, partitions, roundtrips, sales
 from clickloom.plans import users, visits
 from clickloom.streaming import ads as stream_ads
 from clickloom.streaming import pagelog, txns
@@ -21,7 +21,7 @@ def job_for(name):
     return None
 
 
-JOBS = {name: job_for(name) for name in reference_sql_names() if job_for(name) is not None}
+JOBS = {name: job_for(name) for name in job_sql_names() if job_for(name) is not None}
 BATCH = sorted(n for n in JOBS if not n.startswith(("stream_", "custom_")))
 STREAM = sorted(n for n in JOBS if n.startswith(("stream_", "custom_")))
 
@@ -29,13 +29,13 @@ STREAM = sorted(n for n in JOBS if n.startswith(("stream_", "custom_")))
 @pytest.mark.parametrize("name", BATCH)
 def test_batch_job_matches_sql(spark, name):
     folder = data_dir("sf0.001")
-    assert_same_rows(JOBS[name](spark, folder), reference_sql(name), folder)
+    assert_same_rows(JOBS[name](spark, folder), job_sql(name), folder)
 
 
 @pytest.mark.parametrize("name", BATCH + STREAM)
 def test_job_matches_sql_on_odd_rows(spark, name):
     folder = data_dir("odd")
-    assert_same_rows(JOBS[name](spark, folder), reference_sql(name), folder)
+    assert_same_rows(JOBS[name](spark, folder), job_sql(name), folder)
 
 
 def test_approx_daily_visitors_within_five_percent(spark):

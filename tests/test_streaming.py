@@ -159,8 +159,8 @@ def test_late_visits_same_over_many_batches(spark):
                                                F.unix_micros("received_at"), "open_time", F.col("window_end"), 2,
                                                schema)
     result = kept.read().groupBy("browser", "window_start", "window_end").agg(F.count(F.lit(1)).alias("visits"))
-    from clickloom.plans import reference_sql
-    assert_same_rows(result, reference_sql("stream_late_visits"), folder)
+    from clickloom.plans import job_sql
+    assert_same_rows(result, job_sql("stream_late_visits"), folder)
     total = duckdb_rows("SELECT count(*) FROM web_visits", folder)[0][0]
     assert kept.read().count() + stream_visits.dropped_rows(state).first()[0] == total
 
@@ -171,8 +171,8 @@ def test_pv_uv_same_over_many_batches(spark):
     stream = pagelog.parse_page_log(read_stream_folder(spark, staged, SCHEMAS["page_log_messages"], 1)).where(
         "is_valid").withWatermark("published_at", "10 minutes").dropDuplicates(["msg_offset", "published_at"])
     result, _ = pagelog.run_pv_uv(spark, stream, Workspace(spark, "test_pvuv"))
-    from clickloom.plans import reference_sql
-    assert_same_rows(result, reference_sql("stream_pv_uv"), folder)
+    from clickloom.plans import job_sql
+    assert_same_rows(result, job_sql("stream_pv_uv"), folder)
 
 
 def test_resumable_ingest_loses_and_repeats_nothing(spark):
@@ -186,8 +186,8 @@ def test_resumable_ingest_loses_and_repeats_nothing(spark):
     pq.write_table(pa.Table.from_pylist(rows[half:], schema=CLICK_SCHEMA), later)
     table, quarantine = stream_ads.run_ingest(spark, read_stream_folder(spark, staged, SCHEMAS["ad_click_messages"]),
                                               ws)
-    from clickloom.plans import reference_sql
-    assert_same_rows(table.read(), reference_sql("stream_resumable_ingest"), folder)
+    from clickloom.plans import job_sql
+    assert_same_rows(table.read(), job_sql("stream_resumable_ingest"), folder)
     offsets = table.read().select("msg_offset").unionByName(quarantine.read().select("msg_offset"))
     assert offsets.count() == offsets.distinct().count() == len({r["msg_offset"] for r in rows})
 
@@ -254,8 +254,8 @@ def test_latest_docs_same_over_many_batches(spark):
     stream = pagelog.parse_page_log(read_stream_folder(spark, staged, SCHEMAS["page_log_messages"], 1)).where(
         "is_valid").withWatermark("published_at", "10 minutes").dropDuplicates(["msg_offset", "published_at"])
     result = pagelog.run_latest_docs(spark, stream, Workspace(spark, "test_docs"))
-    from clickloom.plans import reference_sql
-    assert_same_rows(result, reference_sql("stream_latest_user_doc"), folder)
+    from clickloom.plans import job_sql
+    assert_same_rows(result, job_sql("stream_latest_user_doc"), folder)
 
 
 def top2_by_hand(batches):
