@@ -120,6 +120,17 @@ class PartitionedVersionedTable:
            .parquet(f"{self.path}/v={batch_id}"))
 
 
+def key_bucket(*cols: str, buckets: int = 64):
+    """A stable bucket (as text) of a key, for partitioning keyed state; NULL keys get a bucket too."""
+    from pyspark.sql import functions as F
+    return F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(buckets)).cast("string")
+
+
+def touched_parts(df: DataFrame, part_col: str) -> list[str]:
+    """The distinct partition values present in a batch (at most the number of buckets or days)."""
+    return [r[0] for r in df.select(part_col).distinct().collect()]
+
+
 class BatchLog:
     """Append-only output written per batch id (``<path>/batch=<id>``); a retry replaces its own batch."""
 

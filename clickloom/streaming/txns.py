@@ -9,7 +9,8 @@ from pyspark.sql import types as T
 from clickloom.operators.ranking import top_n_per_group
 from clickloom.session import Workspace
 from clickloom.sources.tables import read_table_stream
-from clickloom.streaming.state import BatchLog, VersionedTable, drain_with_batches, run_until_drained
+from clickloom.streaming.state import (BatchLog, PartitionedVersionedTable, drain_with_batches, key_bucket,
+                                      run_until_drained, touched_parts)
 
 
 def alerts(txns: DataFrame, rule: Column | None = None) -> DataFrame:
@@ -26,8 +27,8 @@ def write_alerts(spark: SparkSession, txns_stream: DataFrame, ws: Workspace, rul
     return spark.read.schema("account_id bigint, txn_id bigint").parquet(ws.sub("alerts"))
 
 
-TOP_SCHEMA = T.StructType([T.StructField("account_id", T.LongType()), T.StructField("rank", T.IntegerType()),
-                           T.StructField("amount", T.DoubleType())])
+TOP_SCHEMA = T.StructType([T.StructField("bucket", T.StringType()), T.StructField("account_id", T.LongType()),
+                           T.StructField("rank", T.IntegerType()), T.StructField("amount", T.DoubleType())])
 CHANGE_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("account_id", T.LongType()),
                               T.StructField("rank", T.IntegerType()), T.StructField("amount", T.DoubleType()),
                               T.StructField("is_add", T.BooleanType())])
@@ -51,21 +52,24 @@ def top2_step(batch: DataFrame, state: DataFrame, batch_id: int, n: int = 2) ->
     add = both.where(F.col("n.amount").isNotNull()).select(
         "account_id", "rank", F.col("n.amount").alias("amount"), F.lit(True).alias("is_add"))
     changes = retract.unionByName(add).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-    return changes, merged
+    return changes, merged.withColumn("bucket", key_bucket("account_id"))
 
 
 def run_top2(spark: SparkSession, txns_stream: DataFrame, ws: Workspace) -> BatchLog:
+    """Top-2 changes per batch; the state is bucketed by account, and a batch rewrites only its buckets."""
     changes = BatchLog(spark, ws.sub("changes"), CHANGE_SCHEMA)
-    state = VersionedTable(spark, ws.sub("top2"), TOP_SCHEMA)
+    state = PartitionedVersionedTable(spark, ws.sub("top2"), TOP_SCHEMA, "bucket")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        prev = state.before(batch_id).persist()
+        batch = batch.withColumn("bucket", key_bucket("account_id")).persist()
+        prev = state.read(before=batch_id, parts=touched_parts(batch, "bucket")).persist()
         emitted, new_state = top2_step(batch, prev, batch_id)
         new_state = new_state.persist()
         changes.write(emitted, batch_id)
         state.write(new_state, batch_id)
         new_state.unpersist()
         prev.unpersist()
+        batch.unpersist()
 
     drain_with_batches(txns_stream, apply, ws.sub("checkpoint"))
     return changes

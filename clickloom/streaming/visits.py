@@ -14,7 +14,8 @@ from clickloom.operators.sequences import prefix_max_before
 from clickloom.session import Workspace, use_utc
 from clickloom.sources.tables import read_table_stream
 from clickloom.streaming.ads import run_updates
-from clickloom.streaming.state import BatchLog, VersionedTable, drain_with_batches
+from clickloom.streaming.state import (BatchLog, PartitionedVersionedTable, VersionedTable, drain_with_batches,
+                                      key_bucket, touched_parts)
 
 HOP_SCHEMA = T.StructType([T.StructField("browser", T.StringType()), T.StructField("window_start", T.TimestampType()),
                            T.StructField("window_end", T.TimestampType()), T.StructField("views", T.LongType())])
@@ -86,7 +87,8 @@ def dropped_rows(state: VersionedTable) -> DataFrame:
 
 CHANGE_SCHEMA = T.StructType([T.StructField("browser", T.StringType()), T.StructField("visit_count", T.LongType()),
                               T.StructField("is_add", T.BooleanType())])
-COUNT_STATE_SCHEMA = T.StructType([T.StructField("browser", T.StringType()), T.StructField("n", T.LongType())])
+COUNT_STATE_SCHEMA = T.StructType([T.StructField("bucket", T.StringType()), T.StructField("browser", T.StringType()),
+                                   T.StructField("n", T.LongType())])
 
 
 def retract_changes(batch_counts: DataFrame, state: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -106,16 +108,19 @@ def retract_changes(batch_counts: DataFrame, state: DataFrame) -> tuple[DataFram
     untouched = state.join(batch_counts, state.browser.eqNullSafe(batch_counts.browser), "left_anti")
     new_state = untouched.select("browser", "n").unionByName(
         joined.select("browser", (F.col("n") + F.col("m")).alias("n")))
-    return adds.unionByName(retracts), new_state
+    return adds.unionByName(retracts), new_state.withColumn("bucket", key_bucket("browser"))
 
 
 def run_retract_counts(spark: SparkSession, visits_stream: DataFrame, ws: Workspace) -> BatchLog:
+    """Changelog of running counts; the counts are bucketed by browser, and a batch rewrites only its buckets."""
     changes = BatchLog(spark, ws.sub("changes"), CHANGE_SCHEMA)
-    state = VersionedTable(spark, ws.sub("counts"), COUNT_STATE_SCHEMA)
+    state = PartitionedVersionedTable(spark, ws.sub("counts"), COUNT_STATE_SCHEMA, "bucket")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        counts = batch.groupBy("browser").agg(F.count(F.lit(1)).alias("m")).persist()
-        emitted, new_state = retract_changes(counts, state.before(batch_id))
+        counts = (batch.groupBy("browser").agg(F.count(F.lit(1)).alias("m"))
+                       .withColumn("bucket", key_bucket("browser")).persist())
+        prev = state.read(before=batch_id, parts=touched_parts(counts, "bucket"))
+        emitted, new_state = retract_changes(counts.drop("bucket"), prev.drop("bucket"))
         changes.write(emitted, batch_id)
         state.write(new_state, batch_id)
         counts.unpersist()
