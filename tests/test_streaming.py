@@ -298,3 +298,29 @@ def test_top2_changes_equal_direct_statement(spark):
     stream = read_stream_folder(spark, stage(batches, schema), SCHEMAS["account_txns"], 1)
     got = sorted(tuple(r) for r in txns.run_top2(spark, stream, Workspace(spark, "test_top2_random")).read().collect())
     assert got == top2_by_hand(batches)
+
+
+@pytest.mark.parametrize("name,size,slide,keys", [
+    ("stream_ad_tumbling_counts", "6 seconds", None, ["window_start", "ad_id"]),
+    ("stream_ad_sliding_counts", "9 seconds", "3 seconds", ["window_start", "ad_id"]),
+])
+def test_windowed_counts_same_over_many_batches(spark, name, size, slide, keys):
+    folder = data_dir("sf0.001")
+    staged = stage_table(folder, "ad_click_messages", "published_at", 4)
+    stream = stream_ads.parse_click_stream(read_stream_folder(spark, staged, SCHEMAS["ad_click_messages"], 1))
+    agg = stream_ads.windowed_ad_counts(stream, size, slide)
+    result = stream_ads.run_updates(spark, agg, keys, Workspace(spark, f"test_{name}"), stream_ads.WINDOW_COUNT_SCHEMA)
+    from clickloom.plans import job_sql
+    assert_same_rows(result, job_sql(name), folder)
+
+
+def test_running_counts_same_over_many_batches(spark):
+    from pyspark.sql import types as T
+    folder = data_dir("sf0.001")
+    staged = stage_table(folder, "ad_click_messages", "published_at", 4)
+    stream = stream_ads.parse_click_stream(read_stream_folder(spark, staged, SCHEMAS["ad_click_messages"], 1))
+    agg = stream.groupBy("ad_id").agg(F.count(F.lit(1)).alias("clicks"))
+    schema = T.StructType([T.StructField("ad_id", T.LongType()), T.StructField("clicks", T.LongType())])
+    result = stream_ads.run_updates(spark, agg, ["ad_id"], Workspace(spark, "test_running"), schema)
+    from clickloom.plans import job_sql
+    assert_same_rows(result, job_sql("stream_running_ad_counts"), folder)
