@@ -324,3 +324,40 @@ def test_running_counts_same_over_many_batches(spark):
     result = stream_ads.run_updates(spark, agg, ["ad_id"], Workspace(spark, "test_running"), schema)
     from clickloom.plans import job_sql
     assert_same_rows(result, job_sql("stream_running_ad_counts"), folder)
+
+
+def test_region_counts_add_up_over_many_batches(spark):
+    folder = data_dir("sf0.001")
+    staged = stage_table(folder, "ad_click_messages", "published_at", 4)
+    stream = stream_ads.parse_click_stream(read_stream_folder(spark, staged, SCHEMAS["ad_click_messages"], 1))
+    table = stream_ads.run_region_counts(spark, stream, Workspace(spark, "test_region"))
+    from clickloom.plans import job_sql
+    assert_same_rows(table.read(), job_sql("stream_ad_region_counts"), folder)
+
+
+def test_click_view_join_pairs_across_batches(spark):
+    import datetime as dt
+    import json
+    # Made-up clicks and app-log messages: user 7 clicks at 1 s and 3 s, and logs at 2 s (same 5 s window) and
+    # 6 s (next window); user 8 logs at 2 s without clicking.  Each message arrives in a different micro-batch.
+    base = EPOCH_2024
+    click_rows = clicks([(1, 7, 11), (3, 7, 12)])
+    log_schema = pa.schema([("msg_offset", pa.int64()), ("kafka_partition", pa.int32()),
+                            ("published_at", pa.timestamp("us", tz="UTC")), ("value", pa.string())])
+
+    def log(offset, sec, uid):
+        return {"msg_offset": offset, "kafka_partition": 0,
+                "published_at": dt.datetime.fromtimestamp(base + sec, dt.timezone.utc),
+                "value": json.dumps({"uid": uid, "reqtime": (base + sec) * 1000})}
+
+    clicks_dir = stage([[click_rows[0]], [click_rows[1]]], CLICK_SCHEMA)
+    logs_dir = stage([[log(0, 2, "8")], [log(1, 2, "7")], [log(2, 6, "7")]], log_schema)
+    clicks_stream = stream_ads.parse_click_stream(read_stream_folder(spark, clicks_dir, SCHEMAS["ad_click_messages"], 1))
+    logs_stream = pagelog.parse_page_log(read_stream_folder(spark, logs_dir, SCHEMAS["page_log_messages"], 1)).where(
+        "is_valid").withWatermark("published_at", "10 minutes").dropDuplicates(["msg_offset", "published_at"])
+    ws = Workspace(spark, "test_pairs")
+    pairs = pagelog.click_view_pairs(clicks_stream, logs_stream)
+    out = stream_ads.BatchLog(spark, ws.sub("pairs"), pagelog.PAIR_SCHEMA)
+    stream_ads.drain_with_batches(pairs, lambda df, bid: out.write(df, bid), ws.sub("checkpoint"))
+    got = sorted((r["user_id"], r["ad_id"], r["click_offset"], r["log_offset"]) for r in out.read().collect())
+    assert got == [(7, 11, 0, 1), (7, 12, 1, 1)]
