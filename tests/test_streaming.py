@@ -361,3 +361,19 @@ def test_click_view_join_pairs_across_batches(spark):
     stream_ads.drain_with_batches(pairs, lambda df, bid: out.write(df, bid), ws.sub("checkpoint"))
     got = sorted((r["user_id"], r["ad_id"], r["click_offset"], r["log_offset"]) for r in out.read().collect())
     assert got == [(7, 11, 0, 1), (7, 12, 1, 1)]
+
+
+def test_click_trend_same_over_many_batches(spark):
+    from pyspark.sql import types as T
+    folder = data_dir("sf0.001")
+    staged = stage_table(folder, "ad_click_messages", "published_at", 4)
+    stream = stream_ads.parse_click_stream(read_stream_folder(spark, staged, SCHEMAS["ad_click_messages"], 1))
+    schema = T.StructType([T.StructField("window_end", T.TimestampType()),
+                           T.StructField("bucket_start", T.TimestampType()), T.StructField("clicks", T.LongType())])
+    rows = stream_ads.run_updates(spark, stream_ads.trend_counts(stream), ["window_end", "bucket_start"],
+                                  Workspace(spark, "test_trend"), schema)
+    result = rows.select("window_end", "bucket_start", F.date_format("bucket_start", "mm:ss").alias("xtime"), "clicks")
+    from clickloom.plans import job_sql
+    assert_same_rows(result, job_sql("stream_click_trend"), folder)
+    series = {r["window_end"]: r["series"] for r in stream_ads.trend_json(rows).collect()}
+    assert series and all(text.startswith('[{"xtime":') and '"yval":' in text for text in series.values())
