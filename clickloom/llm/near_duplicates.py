@@ -4,9 +4,11 @@
 2. A class gets a SuperMinHash signature: each shingle visits the slots in a pseudo-random order of its own, and a
    slot keeps the lowest (rank, fraction) it saw.  Ranks are done one after another for all shingles at once, and a
    text is finished as soon as all its slots are filled.
-3. Signatures are cut into bands.  In each bucket of equal bands the members are compared with one leader, in full;
-   buckets whose members are still in different groups get other leaders and at last all remaining pairs.
-4. Confirmed links are merged into components.
+3. Signatures are cut into bands.  In each bucket of equal bands the members are compared, in full, with the one
+   that meets most others: in a family of edited copies that is the original or close to it.
+4. Confirmed links are merged into components.  Only in buckets that still hold several groups are documents of
+   different groups compared with each other.  A shingle that no other such document has cannot be shared, so a
+   document with too many of those is linked with nothing and needs no comparison.
 """
 
 from __future__ import annotations
@@ -24,8 +26,6 @@ from clickloom.operators.distribution import checkpointed
 
 SLOTS = 64
 BAND_ROWS = 4
-#: Buckets get so many leaders before the remaining pairs of different groups are compared.
-LEADER_ROUNDS = 3
 _UNSET = np.uint64(0xFFFFFFFFFFFFFFFF)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -104,6 +104,21 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(right, "b").join(left, "a").where(common * 100 >= union * percent).select("a", "b")
 
 
+def _pairs(met: DataFrame) -> DataFrame:
+    """Distinct pairs ``(a, b)``, ``a < b``, of the documents ``id`` and ``other``."""
+    return met.where("id <> other") \
+        .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
+
+
+def _in_split_buckets(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Members of those buckets that hold documents of several groups, with their group as ``component``."""
+    members = members.join(groups.withColumnRenamed("node", "id"), "id", "left") \
+        .withColumn("component", F.coalesce("component", "id"))
+    split = members.groupBy("bucket").agg(F.min("component").alias("lo"), F.max("component").alias("hi")) \
+        .where("lo < hi").select("bucket")
+    return members.join(split, "bucket")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose word-shingle sets have a Jaccard similarity of ``percent`` or more.
 
@@ -124,41 +139,33 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     classes = checkpointed(classes)
 
     members = classes.select(F.explode("bands").alias("bucket"), F.col("first_id").alias("id"), "size")
-    shared = members.groupBy("bucket").agg(F.min("id").alias("lo"), F.max("id").alias("hi")).where("lo < hi")
-    members = checkpointed(members.join(shared.select("bucket"), "bucket"))
-    wanted = members.select(F.col("id").alias("doc_id")).distinct()
-    sets = checkpointed(docs.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    shared = members.groupBy("bucket").agg(F.count("*").alias("met")).where("met > 1")
+    members = checkpointed(members.join(shared, "bucket"))
+    met = members.groupBy("id").agg(F.sum("met").alias("met"))
+    members = members.drop("met").join(met, "id")
+    sets = checkpointed(docs.join(met.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
+                        .dropDuplicates(["doc_id"])
                         .mapInArrow(_set_maker(shingle_words), "doc_id long, shingles array<long>"))
 
+    central = members.groupBy("bucket").agg(F.max_by(F.struct("id", "size"), F.struct("met", "id")).alias("other")) \
+        .select("bucket", F.col("other.id").alias("other"), F.col("other.size").alias("other_size"))
     near = F.least("size", "other_size") * 100 >= F.greatest("size", "other_size") * percent
-    links, groups = None, members.select("id").distinct().withColumn("component", F.col("id"))
-    active = members.withColumn("component", F.col("id"))
-    for turn in range(LEADER_ROUNDS + 1):
-        if turn < LEADER_ROUNDS:
-            by = F.col("id") if turn == 0 else F.xxhash64("id", F.lit(turn))
-            other = active.groupBy("bucket").agg(
-                F.min(F.struct(by.alias("by"), "id", "size", "component")).alias("leader"))
-            other = other.select("bucket", F.col("leader.id").alias("other"), F.col("leader.size").alias("other_size"),
-                                 F.col("leader.component").alias("other_component"))
-            pairs = active.join(other, "bucket")
-        else:
-            other = active.select("bucket", F.col("id").alias("other"), F.col("size").alias("other_size"),
-                                  F.col("component").alias("other_component"))
-            pairs = active.join(other, "bucket").where("id < other")
-        pairs = pairs.where((F.col("component") != F.col("other_component")) & near) \
-            .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
-        found = checkpointed(_confirmed(pairs, sets, percent))
-        links = found if links is None else links.unionByName(found)
-        groups = components(links)
-        if turn == LEADER_ROUNDS:
-            break
-        active = members.join(groups.withColumnRenamed("node", "id"), "id", "left") \
-            .withColumn("component", F.coalesce("component", "id"))
-        open_buckets = active.groupBy("bucket").agg(F.min("component").alias("lo"), F.max("component").alias("hi")) \
-            .where("lo < hi").select("bucket")
-        active = checkpointed(active.join(open_buckets, "bucket"))
-        if active.isEmpty():
-            break
+    links = checkpointed(_confirmed(_pairs(members.join(central, "bucket").where(near)), sets, percent))
+    groups = components(links)
+
+    split = _in_split_buckets(members.select("bucket", "id", "size"), groups)
+    lone = sets.join(split.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi") \
+        .select("doc_id", F.explode("shingles").alias("shingle")) \
+        .groupBy("shingle").agg(F.count("*").alias("n"), F.min("doc_id").alias("id")).where("n = 1") \
+        .groupBy("id").agg(F.count("*").alias("lone"))
+    split = split.join(lone, "id", "left").withColumn("common", F.col("size") - F.coalesce("lone", F.lit(0))) \
+        .where(F.col("common") * 100 >= F.col("size") * percent).select("bucket", "id", "size", "common")
+    split = checkpointed(_in_split_buckets(split, groups))
+    others = split.select("bucket", *[F.col(c).alias(f"other_{c}") for c in ("id", "size", "common", "component")])
+    possible = F.least("common", "other_common") * (100 + percent) >= (F.col("size") + F.col("other_size")) * percent
+    pairs = split.join(others, "bucket").where("id < other_id and component <> other_component").where(possible) \
+        .withColumnRenamed("other_id", "other")
+    groups = components(links.unionByName(_confirmed(_pairs(pairs), sets, percent)))
 
     named = classes.select("set_1", "set_2", "first_id") \
         .join(groups.withColumnRenamed("node", "first_id"), "first_id", "left") \
