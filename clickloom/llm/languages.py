@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 DICTIONARY_BYTES, EXCERPT_BYTES = 96_000, 1_500
 #: Texts are compressed in blocks of so many bytes, so that the dictionary matters to the end of long ones.
 BLOCK_BYTES = 1 << 13
-LEVEL = 3
+LEVEL = 5
 UNKNOWN = "und"
 _LETTER = regex.compile(r"\p{L}")
 _OTHER = bytes(b if chr(b).isalpha() or b >= 128 else 32 for b in range(256))

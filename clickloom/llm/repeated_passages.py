@@ -137,7 +137,7 @@ def _cutter(k: int):
                             gone[span["start"]:span["start"] + span["length"] + k - 1] = True
                         words = [words[i] for i in np.flatnonzero(~gone)]
                     removed.append(total[-1] - len(words))
-                    kept.append(b" ".join(words))
+                    kept.append(b" ".join(words) if removed[-1] else text)
                 yield pa.RecordBatch.from_arrays(
                     [part["doc_id"], pa.array(total, pa.int64()), pa.array(removed, pa.int64()),
                      pa.array(kept, pa.binary()).cast(pa.string())], ["doc_id", "n_words", "n_removed", "kept_text"])
@@ -148,7 +148,7 @@ def remove_repeated_passages(docs: DataFrame, k: int = 13) -> DataFrame:
     """Remove each word covered by ``k`` consecutive words that a document with a smaller ``doc_id`` also has.
 
     Returns ``(doc_id, n_words, n_removed, kept_text)`` for every row of ``docs(doc_id, text)``; ``kept_text`` joins
-    the kept words with single spaces.  Passages are judged on the texts as given, so a passage stays exactly once
+    the kept words with single spaces, or is the whole text if no word is removed.  Passages are judged on the texts as given, so a passage stays exactly once
     even if the document that keeps it loses others.  Words are divided by ASCII white space and compared as they
     are.  Null and empty texts have no words.  Equal passages within one document stay.  Other columns are ignored.
     """
@@ -164,5 +164,6 @@ def remove_repeated_passages(docs: DataFrame, k: int = 13) -> DataFrame:
 def without_repeated_passages(spark, data_dir: str) -> DataFrame:
     """What is left of each document, as a digest, after passages of 13 words that earlier documents have are cut."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    words = F.btrim(F.regexp_replace(F.coalesce("kept_text", F.lit("")), r"[\x20\x09-\x0D]+", " "), F.lit(" "))
     return remove_repeated_passages(docs).select(
-        "doc_id", "n_words", "n_removed", F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))
+        "doc_id", "n_words", "n_removed", F.sha2(words.cast("binary"), 256).alias("kept_sha256"))
