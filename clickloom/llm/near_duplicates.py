@@ -160,11 +160,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         .groupBy("id").agg(F.count("*").alias("lone"))
     split = split.join(lone, "id", "left").withColumn("common", F.col("size") - F.coalesce("lone", F.lit(0))) \
         .where(F.col("common") * 100 >= F.col("size") * percent).select("bucket", "id", "size", "common")
-    split = checkpointed(_in_split_buckets(split, groups))
-    others = split.select("bucket", *[F.col(c).alias(f"other_{c}") for c in ("id", "size", "common", "component")])
+    split = checkpointed(_in_split_buckets(split, groups).join(
+        classes.select(F.col("first_id").alias("id"), "bands"), "id"))
+    others = split.select("bucket", *[F.col(c).alias(f"other_{c}") for c in ("id", "size", "common", "component", "bands")])
     possible = F.least("common", "other_common") * (100 + percent) >= (F.col("size") + F.col("other_size")) * percent
-    pairs = split.join(others, "bucket").where("id < other_id and component <> other_component").where(possible) \
-        .withColumnRenamed("other_id", "other")
+    first_met = F.element_at(F.array_intersect("bands", "other_bands"), 1) == F.col("bucket")
+    pairs = split.join(others, "bucket").where("id < other_id and component <> other_component") \
+        .where(possible & first_met).withColumnRenamed("other_id", "other")
     groups = components(links.unionByName(_confirmed(_pairs(pairs), sets, percent)))
 
     named = classes.select("set_1", "set_2", "first_id") \
