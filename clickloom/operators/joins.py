@@ -11,8 +11,8 @@ DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
 def within_rows(df: DataFrame, max_rows: int) -> bool:
-    """True if ``df`` has at most ``max_rows`` rows; reads no more than ``max_rows + 1`` rows."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True if ``df`` has at most ``max_rows`` rows, counted where the rows are."""
+    return df.count() <= max_rows
 
 
 def bounded_broadcast(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
@@ -91,18 +91,12 @@ def small_preserving_left_join(small: DataFrame, big: DataFrame, keys: Sequence[
     ``small`` rows without a match, found against the distinct keys of ``big``,
     the result is the same and a hot key of ``big`` never lands in one task.
     ``small_condition`` may only use ``small``'s columns.  A ``small`` table
-    over ``max_rows`` rows gets the plain left join.
+    over ``max_rows`` rows is not broadcast; its inner join can still be split
+    where a key of ``big`` is hot.
     """
     out_cols = [*small.columns, *[c for c in big.columns if c not in keys]]
-    if not within_rows(small, max_rows):
-        renamed = big.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in big.columns])
-        on = None if small_condition is None else small_condition
-        for k in keys:
-            eq = small[k] == renamed[f"_r_{k}"]
-            on = eq if on is None else on & eq
-        return small.join(renamed, on, "left").select(*out_cols)
     eligible = small if small_condition is None else small.where(small_condition)
-    matched = big.join(F.broadcast(eligible), list(keys), "inner")
+    matched = big.join(bounded_broadcast(eligible, max_rows), list(keys), "inner")
     big_keys = big.select(*keys).distinct()
     unmatched = eligible.join(big_keys, list(keys), "left_anti")
     if small_condition is not None:

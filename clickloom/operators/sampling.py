@@ -15,6 +15,16 @@ def bernoulli_sample(df: DataFrame, fraction: float, seed: int) -> DataFrame:
     return df.sample(withReplacement=False, fraction=fraction, seed=seed)
 
 
+def stored_row_sample(df: DataFrame, fraction: float, seed: int) -> DataFrame:
+    """Keep each row of a table read from files with probability ``fraction``.
+
+    Each row is decided by a hash of the seed, its file and its place in the file, so the same seed gives the same rows
+    however the files are split over tasks.  ``df`` must come straight from a Parquet read.
+    """
+    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    return df.where(F.pmod(place, F.lit(1 << 40)) < int(fraction * (1 << 40)))
+
+
 def poisson_sample(df: DataFrame, fraction: float, seed: int) -> DataFrame:
     """Repeat each row k times, k drawn from a Poisson distribution with mean ``fraction``."""
     return df.sample(withReplacement=True, fraction=fraction, seed=seed)

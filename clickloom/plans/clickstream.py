@@ -417,44 +417,6 @@ def mean_page_per_user(actions: DataFrame) -> DataFrame:
     return mean_by_key(actions, ["user_id"], "page_id", "mean_page_id")
 
 
-# Top product names per area stated as chained Spark SQL over temporary views.
-AREA_CLICK_RANKS_STATEMENTS = (
-    ("clicked_{run}", "SELECT c.area, p.product_name FROM user_visit_action_{run} a "
-                      "JOIN product_info_{run} p ON a.click_product_id = p.product_id "
-                      "JOIN city_info_{run} c ON a.city_id = c.city_id "
-                      "WHERE a.click_product_id IS NOT NULL AND a.click_product_id <> -1"),
-    ("counted_{run}", "SELECT area, product_name, count(*) AS click_count FROM clicked_{run} "
-                      "GROUP BY area, product_name"),
-    ("ranked_{run}", "SELECT *, rank() OVER (PARTITION BY area ORDER BY click_count DESC) AS rank "
-                     "FROM counted_{run}"),
-)
-
-
-def sql_over_views(spark: SparkSession, views: dict[str, DataFrame], statements, final: str, run: str) -> DataFrame:
-    """Register ``views``, then each ``(name, select)`` statement as a temporary view, and run ``final``.
-
-    ``{run}`` in names and statements is replaced by ``run``, so concurrent runs
-    in one session do not share view names.
-    """
-    for name, df in views.items():
-        df.createOrReplaceTempView(name.format(run=run))
-    for name, select in statements:
-        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name.format(run=run)} AS {select.format(run=run)}")
-    return spark.sql(final.format(run=run))
-
-
-def area_click_ranks_sql_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per area, product names with click rank <= 3 (ties share a rank), written as SQL over views."""
-    import uuid
-    run = uuid.uuid4().hex[:8]
-    views = {"user_visit_action_{run}": read_table(spark, data_dir, "user_actions"),
-             "product_info_{run}": read_table(spark, data_dir, "products"),
-             "city_info_{run}": read_table(spark, data_dir, "cities")}
-    return sql_over_views(spark, views, AREA_CLICK_RANKS_STATEMENTS,
-                          "SELECT area, product_name, click_count, CAST(rank AS INT) AS rank FROM ranked_{run} "
-                          "WHERE rank <= 3", run)
-
-
 def split_keywords_lateral_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return split_keywords_lateral(read_table(spark, data_dir, "user_actions"))
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.operators.aggregates import seeded_fold_sum, shard_maxima, shard_of_partition, two_level_aggregate
-from clickloom.operators.sampling import bernoulli_sample, poisson_sample
+from clickloom.operators.sampling import poisson_sample, stored_row_sample
 from clickloom.sources.tables import read_table
 
 SAMPLE_COLUMNS = ("session_id", "action_time", "page_id", "user_id")
@@ -52,8 +52,8 @@ def shard_maxima_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sample_actions_job(spark: SparkSession, data_dir: str, fraction: float = 0.1, seed: int = 42) -> DataFrame:
-    actions = read_table(spark, data_dir, "user_actions").select(*SAMPLE_COLUMNS)
-    return bernoulli_sample(actions, fraction, seed)
+    actions = read_table(spark, data_dir, "user_actions")
+    return stored_row_sample(actions, fraction, seed).select(*SAMPLE_COLUMNS)
 
 
 def sample_with_replacement_job(spark: SparkSession, data_dir: str, fraction: float = 2.0,

@@ -14,8 +14,8 @@ from pyspark.sql import types as T
 from clickloom.functions.parsing import INTEGER_TEXT
 from clickloom.session import Workspace, use_utc
 from clickloom.sources.tables import read_table_stream
-from clickloom.streaming.ads import DEDUP_DELAY, click_stream, run_updates
-from clickloom.streaming.state import BatchLog, VersionedTable, drain_with_batches
+from clickloom.streaming.ads import click_stream, run_updates
+from clickloom.streaming.state import BatchLog, VersionedTable, drain_fresh
 from clickloom.streaming.visits import dropped_rows, run_late_filter
 
 # The text fields of an app-log message, in document order.
@@ -59,7 +59,12 @@ def page_log_stream(spark: SparkSession, data_dir: str, keep_invalid: bool = Fal
     parsed = parse_page_log(read_table_stream(spark, data_dir, "page_log_messages"))
     if not keep_invalid:
         parsed = parsed.where("is_valid")
-    return parsed.withWatermark("published_at", DEDUP_DELAY).dropDuplicates(["msg_offset", "published_at"])
+    return parsed
+
+
+def without_copies(messages: DataFrame, delay: str = "10 minutes") -> DataFrame:
+    """Each message of a stream in publish order once; copies share an offset and a publish time."""
+    return messages.withWatermark("published_at", delay).dropDuplicates(["msg_offset", "published_at"])
 
 
 TABLE_SCHEMA = T.StructType([T.StructField("msg_offset", T.LongType()), T.StructField("published_at", T.TimestampType()),
@@ -73,12 +78,10 @@ def run_page_log_table(spark: SparkSession, stream: DataFrame, ws: Workspace) ->
     quarantine = BatchLog(spark, ws.sub("quarantine"), RAW_SCHEMA)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
         table.write(batch.where("is_valid"), batch_id)
         quarantine.write(batch.where(~F.col("is_valid")), batch_id)
-        batch.unpersist()
 
-    drain_with_batches(stream, apply, ws.sub("checkpoint"))
+    drain_fresh(stream, apply, ws)
     return table, quarantine
 
 
@@ -137,20 +140,35 @@ def run_pv_uv(spark: SparkSession, stream: DataFrame, ws: Workspace, window_minu
 # Clicks joined with app-log messages of the same user in the same 5 s window
 # ---------------------------------------------------------------------------
 
-def click_view_pairs(clicks: DataFrame, logs: DataFrame, window_ms: int = 5000) -> DataFrame:
-    """Stream-stream inner join on (user id, epoch-aligned event-time window)."""
-    c = clicks.select(F.col("msg_offset").alias("click_offset"), "user_id", "ad_id",
-                      (F.floor(F.col("event_ms") / window_ms) * window_ms).alias("w_ms"))
-    lg = logs.where(F.col("reqtime").isNotNull() & F.col("uid_is_string") & F.col("uid").rlike(INTEGER_TEXT)).select(
-        F.col("msg_offset").alias("log_offset"), F.col("uid").try_cast("bigint").alias("user_id"),
-        (F.floor(F.col("reqtime") / window_ms) * window_ms).alias("w_ms")).where(F.col("user_id").isNotNull())
-    return c.join(lg, ["user_id", "w_ms"]).select(F.timestamp_millis("w_ms").alias("window_start"), "user_id",
-                                                  "ad_id", "click_offset", "log_offset")
+SIDE_SCHEMA = T.StructType([T.StructField("user_id", T.LongType()), T.StructField("w_ms", T.LongType()),
+                            T.StructField("msg_offset", T.LongType()), T.StructField("ad_id", T.LongType())])
+
+
+def window_rows(rows: DataFrame, time_ms: str, window_ms: int = 5000) -> DataFrame:
+    """User, epoch-aligned event-time window, offset and ad of messages."""
+    return rows.select("user_id", (F.floor(F.col(time_ms) / window_ms) * window_ms).alias("w_ms"), "msg_offset", "ad_id")
 
 
-PAIR_SCHEMA = T.StructType([T.StructField("window_start", T.TimestampType()), T.StructField("user_id", T.LongType()),
-                            T.StructField("ad_id", T.LongType()), T.StructField("click_offset", T.LongType()),
-                            T.StructField("log_offset", T.LongType())])
+def user_logs(logs: DataFrame) -> DataFrame:
+    """App-log messages with a time and an integer text as uid."""
+    return logs.where(F.col("reqtime").isNotNull() & F.col("uid_is_string") & F.col("uid").rlike(INTEGER_TEXT)).select(
+        "msg_offset", "reqtime", F.col("uid").try_cast("bigint").alias("user_id"),
+        F.lit(None).cast("bigint").alias("ad_id")).where(F.col("user_id").isNotNull())
+
+
+def run_click_view_join(spark: SparkSession, clicks: DataFrame, logs: DataFrame, ws: Workspace) -> DataFrame:
+    """Pairs of clicks and app-log messages of one user in one 5-second window, however far apart they arrive.
+
+    Both streams are stored as they come, without repeated offsets, and joined when the result is read.  A stream
+    join would have to keep both sides in memory for ever, or drop delayed messages.
+    """
+    click_log, view_log = BatchLog(spark, ws.sub("clicks"), SIDE_SCHEMA), BatchLog(spark, ws.sub("views"), SIDE_SCHEMA)
+    drain_fresh(clicks, lambda batch, i: click_log.write(window_rows(batch, "event_ms"), i), ws, "click")
+    drain_fresh(user_logs(logs), lambda batch, i: view_log.write(window_rows(batch, "reqtime"), i), ws, "view")
+    views = view_log.read().select("user_id", "w_ms", F.col("msg_offset").alias("log_offset"))
+    return click_log.read().join(views, ["user_id", "w_ms"]).select(
+        F.timestamp_millis("w_ms").alias("window_start"), "user_id", "ad_id", F.col("msg_offset").alias("click_offset"),
+        "log_offset")
 
 
 # ---------------------------------------------------------------------------
@@ -173,7 +191,7 @@ def stream_pv_uv_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Page views and unique visitors per 10-minute window; the late-message count is saved beside it."""
     use_utc(spark)
     ws = Workspace(spark, "stream_pv_uv")
-    result, state = run_pv_uv(spark, page_log_stream(spark, data_dir), ws)
+    result, state = run_pv_uv(spark, without_copies(page_log_stream(spark, data_dir)), ws)
     dropped_rows(state).write.parquet(ws.sub("dropped_late"))
     return result
 
@@ -181,7 +199,4 @@ def stream_pv_uv_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_click_view_join_job(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     ws = Workspace(spark, "stream_click_view_join")
-    pairs = click_view_pairs(click_stream(spark, data_dir), page_log_stream(spark, data_dir))
-    out = BatchLog(spark, ws.sub("pairs"), PAIR_SCHEMA)
-    drain_with_batches(pairs, lambda df, bid: out.write(df, bid), ws.sub("checkpoint"))
-    return out.read()
+    return run_click_view_join(spark, click_stream(spark, data_dir), page_log_stream(spark, data_dir), ws)

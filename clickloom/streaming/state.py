@@ -11,10 +11,11 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-
+from clickloom.session import Workspace
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -122,7 +123,6 @@ class PartitionedVersionedTable:
 
 def key_bucket(*cols: str, buckets: int = 64):
     """A stable bucket (as text) of a key, for partitioning keyed state; NULL keys get a bucket too."""
-    from pyspark.sql import functions as F
     return F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(buckets)).cast("string")
 
 
@@ -148,6 +148,50 @@ class BatchLog:
             *self.schema.fieldNames())
 
 
+class SeenOffsets:
+    """Offsets of all messages handled so far, stored by batch and offset range.
+
+    A batch is compared only with the ranges that it touches, and only with earlier batches, so a message that is
+    delivered again is dropped however late it comes, and a retried batch gets the same rows again.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, span: int = 10_000_000):
+        self.spark, self.path, self.span = spark, path.rstrip("/"), span
+
+    def fresh(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The batch's messages that no earlier batch had, each offset once; persisted until the caller releases them."""
+        batch = batch.dropDuplicates(["msg_offset"]).withColumn(
+            "offset_range", F.floor(F.col("msg_offset") / self.span)).persist()
+        fs, hpath, _ = _fs(self.spark, self.path)
+        new = batch
+        if fs.exists(hpath):
+            schema = "msg_offset bigint, offset_range bigint, batch bigint"
+            seen = self.spark.read.schema(schema).option("basePath", self.path).parquet(self.path) \
+                .where((F.col("batch") < batch_id) & F.col("offset_range").isin(touched_parts(batch, "offset_range")))
+            new = batch.join(seen.select("msg_offset"), "msg_offset", "left_anti").persist()
+        new.select("msg_offset", "offset_range").write.mode("overwrite").partitionBy("offset_range") \
+            .parquet(f"{self.path}/batch={batch_id}")
+        if new is not batch:
+            batch.unpersist()
+        return new
+
+
+def drain_fresh(messages: DataFrame, fn: Callable[[DataFrame, int], None], ws: Workspace,
+                name: str = "messages") -> StreamingQuery:
+    """Run ``fn(batch_df, batch_id)`` on the messages of every micro-batch that were not handled before.
+
+    ``name`` tells several streams of one workspace apart.
+    """
+    seen = SeenOffsets(messages.sparkSession, ws.sub(f"{name}_seen"))
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        fresh = seen.fresh(batch, batch_id)
+        fn(fresh.drop("offset_range"), batch_id)
+        fresh.unpersist()
+
+    return drain_with_batches(messages, apply, ws.sub(f"{name}_checkpoint"))
+
+
 def run_until_drained(query: StreamingQuery) -> StreamingQuery:
     """Wait for an ``availableNow`` query to process everything available, then stop it."""
     query.awaitTermination()

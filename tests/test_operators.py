@@ -178,6 +178,22 @@ def test_profile_exact_and_approximate(spark):
     assert abs(approx["approx_distinct"] - 20000) <= 0.05 * 20000
 
 
+def test_stored_row_sample_ignores_file_splits(spark):
+    from clickloom.operators.sampling import stored_row_sample
+    from clickloom.session import Workspace
+    path = Workspace(spark, "test_sample").sub("rows")
+    spark.range(50_000).coalesce(2).write.option("parquet.block.size", 65536).parquet(path)
+    samples = []
+    try:
+        for size in ("128m", "40k"):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+            samples.append(sorted(r[0] for r in stored_row_sample(spark.read.parquet(path), 0.1, 7).collect()))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert samples[0] == samples[1]
+    assert abs(len(samples[0]) - 5000) < 300
+
+
 def test_small_preserving_left_join_equals_left_join(spark):
     from clickloom.operators.joins import small_preserving_left_join
     fact, dim = _skewed(spark)

@@ -24,7 +24,7 @@ EPOCH_2024 = 1709251200  # 2024-03-01 00:00:00 UTC
 
 
 def stage(batches: list[list[dict]], schema: pa.Schema) -> str:
-    """Write each batch as one Parquet file, oldest first, into a new folder."""
+    """Write each batch as one Parquet file, in the order in which the stream shall read them, into a new folder."""
     folder = tempfile.mkdtemp(prefix="run-stream-", dir="/tmp")
     now = time.time() - 1000
     for i, rows in enumerate(batches):
@@ -34,11 +34,13 @@ def stage(batches: list[list[dict]], schema: pa.Schema) -> str:
     return folder
 
 
-def stage_table(folder: str, name: str, order_by: str, parts: int) -> str:
+def stage_table(folder: str, name: str, order_by: str, parts: int, delayed: bool = False) -> str:
+    """Cut a table into files; ``delayed`` delivers the oldest one last, more than a day late."""
     table = pq.read_table(table_path(folder, name)).sort_by(order_by)
     rows = table.to_pylist()
     size = -(-len(rows) // parts)
-    return stage([rows[i:i + size] for i in range(0, len(rows), size)], table.schema)
+    batches = [rows[i:i + size] for i in range(0, len(rows), size)]
+    return stage(batches[1:] + batches[:1] if delayed else batches, table.schema)
 
 
 CLICK_SCHEMA = pa.schema([("msg_offset", pa.int64()), ("topic", pa.string()), ("kafka_partition", pa.int32()),
@@ -82,7 +84,7 @@ def blacklist_by_hand(events, threshold=30):
 def run_blacklist_on(spark, batches, threshold=30):
     folder = stage(batches, CLICK_SCHEMA)
     stream = stream_ads.parse_click_stream(read_stream_folder(spark, folder, SCHEMAS["ad_click_messages"], 1))
-    state = stream_ads.run_blacklist(spark, stream, Workspace(spark, "test_blacklist"), threshold).read()
+    _, state = stream_ads.run_blacklist(spark, stream, Workspace(spark, "test_blacklist"), threshold)
     return (sorted(tuple(r) for r in stream_ads.counters_of(state).collect()),
             sorted(r[0] for r in stream_ads.bans_of(state).collect()))
 
@@ -99,8 +101,8 @@ def test_blacklist_equals_sequential_rules(spark, seed, threshold, n):
     rng = random.Random(seed)
     events = sorted((rng.randint(0, 40), rng.choice([1, 2, 3, 4]), rng.choice([1, 2])) for _ in range(n))
     msgs = clicks(events)
-    # Split at 3-second slot boundaries into uneven micro-batches, and also run as one batch.
-    cuts = [i for i in range(1, len(events)) if events[i][0] // 3 != events[i - 1][0] // 3][::rng.randint(2, 5)]
+    # Split anywhere, also within a 3-second slot, and also run as one batch.
+    cuts = sorted(rng.sample(range(1, len(events)), 5))
     bounds = [0, *cuts, len(msgs)]
     many = run_blacklist_on(spark, [msgs[a:b] for a, b in zip(bounds, bounds[1:])], threshold)
     one = run_blacklist_on(spark, [msgs], threshold)
@@ -179,11 +181,11 @@ def test_resumable_ingest_loses_and_repeats_nothing(spark):
     folder = data_dir("sf0.001")
     rows = pq.read_table(table_path(folder, "ad_click_messages")).sort_by("published_at").to_pylist()
     half = len(rows) // 2
-    staged = stage([rows[:half]], CLICK_SCHEMA)
+    staged = stage([rows[half:]], CLICK_SCHEMA)
     ws = Workspace(spark, "test_resume")
     stream_ads.run_ingest(spark, read_stream_folder(spark, staged, SCHEMAS["ad_click_messages"]), ws)
     later = os.path.join(staged, "batch-0001.parquet")
-    pq.write_table(pa.Table.from_pylist(rows[half:], schema=CLICK_SCHEMA), later)
+    pq.write_table(pa.Table.from_pylist(rows[:half], schema=CLICK_SCHEMA), later)
     table, quarantine = stream_ads.run_ingest(spark, read_stream_folder(spark, staged, SCHEMAS["ad_click_messages"]),
                                               ws)
     from clickloom.plans import job_sql
@@ -237,27 +239,35 @@ def test_blacklist_rewrites_only_touched_days(spark):
     msgs = clicks(events)
     folder = stage([msgs[:35], msgs[35:39], msgs[39:]], CLICK_SCHEMA)
     stream = stream_ads.parse_click_stream(read_stream_folder(spark, folder, SCHEMAS["ad_click_messages"], 1))
-    state = stream_ads.run_blacklist(spark, stream, Workspace(spark, "test_days"))
+    state, final = stream_ads.run_blacklist(spark, stream, Workspace(spark, "test_days"))
     index = state.index()
-    assert index["2024-03-01"] == [0]
-    assert index["2024-03-02"] == [1, 2]
-    # The ban list is rewritten by every batch, including an empty one that only advances the watermark.
-    assert index[stream_ads.BANS_PART][:3] == [0, 1, 2]
-    got = sorted(tuple(r) for r in stream_ads.counters_of(state.read()).collect())
+    # A slot is applied when a later one arrives; the last one only counts in the final state.
+    assert index["2024-03-01"] == [1]
+    assert index["2024-03-02"] == [2]
+    got = sorted(tuple(r) for r in stream_ads.counters_of(final).collect())
     assert got == [("2024-03-01", 1, 1, 5), ("2024-03-02", 2, 1, 7)]
-    assert [r[0] for r in stream_ads.bans_of(state.read()).collect()] == [3]
+    assert [r[0] for r in stream_ads.bans_of(final).collect()] == [3]
 
 
 def test_latest_docs_same_over_many_batches(spark):
     folder = data_dir("sf0.001")
-    staged = stage_table(folder, "page_log_messages", "published_at", 3)
+    staged = stage_table(folder, "page_log_messages", "published_at", 3, delayed=True)
     stream = pagelog.parse_page_log(read_stream_folder(spark, staged, SCHEMAS["page_log_messages"], 1)).where(
-        "is_valid").withWatermark("published_at", "10 minutes").dropDuplicates(["msg_offset", "published_at"])
+        "is_valid")
     result = pagelog.run_latest_docs(spark, stream, Workspace(spark, "test_docs"))
     from clickloom.plans import job_sql
     assert_same_rows(result, job_sql("stream_latest_user_doc"), folder)
 
 
+def test_page_log_table_keeps_delayed_messages(spark):
+    folder = data_dir("sf0.001")
+    staged = stage_table(folder, "page_log_messages", "published_at", 3, delayed=True)
+    stream = pagelog.parse_page_log(read_stream_folder(spark, staged, SCHEMAS["page_log_messages"], 1))
+    table, _ = pagelog.run_page_log_table(spark, stream, Workspace(spark, "test_log_table"))
+    from clickloom.plans import job_sql
+    assert_same_rows(table.read(), job_sql("stream_page_log_table"), folder)
+
+
 def top2_by_hand(batches):
     """Per batch, the top-2 changes stated directly: compare each account's top 2 before and after the batch."""
     state, out = {}, []
@@ -300,35 +310,33 @@ def test_top2_changes_equal_direct_statement(spark):
     assert got == top2_by_hand(batches)
 
 
-@pytest.mark.parametrize("name,size,slide,keys", [
-    ("stream_ad_tumbling_counts", "6 seconds", None, ["window_start", "ad_id"]),
-    ("stream_ad_sliding_counts", "9 seconds", "3 seconds", ["window_start", "ad_id"]),
+@pytest.mark.parametrize("name,size,slide", [
+    ("stream_ad_tumbling_counts", "6 seconds", None),
+    ("stream_ad_sliding_counts", "9 seconds", "3 seconds"),
 ])
-def test_windowed_counts_same_over_many_batches(spark, name, size, slide, keys):
+def test_windowed_counts_same_over_many_batches(spark, name, size, slide):
     folder = data_dir("sf0.001")
-    staged = stage_table(folder, "ad_click_messages", "published_at", 4)
+    staged = stage_table(folder, "ad_click_messages", "published_at", 4, delayed=True)
     stream = stream_ads.parse_click_stream(read_stream_folder(spark, staged, SCHEMAS["ad_click_messages"], 1))
-    agg = stream_ads.windowed_ad_counts(stream, size, slide)
-    result = stream_ads.run_updates(spark, agg, keys, Workspace(spark, f"test_{name}"), stream_ads.WINDOW_COUNT_SCHEMA)
+    result = stream_ads.run_counts(spark, stream, lambda rows: stream_ads.windowed_ad_counts(rows, size, slide),
+                                   Workspace(spark, f"test_{name}"), stream_ads.WINDOW_COUNT_SCHEMA)
     from clickloom.plans import job_sql
     assert_same_rows(result, job_sql(name), folder)
 
 
 def test_running_counts_same_over_many_batches(spark):
-    from pyspark.sql import types as T
     folder = data_dir("sf0.001")
-    staged = stage_table(folder, "ad_click_messages", "published_at", 4)
+    staged = stage_table(folder, "ad_click_messages", "published_at", 4, delayed=True)
     stream = stream_ads.parse_click_stream(read_stream_folder(spark, staged, SCHEMAS["ad_click_messages"], 1))
-    agg = stream.groupBy("ad_id").agg(F.count(F.lit(1)).alias("clicks"))
-    schema = T.StructType([T.StructField("ad_id", T.LongType()), T.StructField("clicks", T.LongType())])
-    result = stream_ads.run_updates(spark, agg, ["ad_id"], Workspace(spark, "test_running"), schema)
+    result = stream_ads.run_counts(spark, stream, stream_ads.ad_counts, Workspace(spark, "test_running"),
+                                   stream_ads.AD_COUNT_SCHEMA)
     from clickloom.plans import job_sql
     assert_same_rows(result, job_sql("stream_running_ad_counts"), folder)
 
 
 def test_region_counts_add_up_over_many_batches(spark):
     folder = data_dir("sf0.001")
-    staged = stage_table(folder, "ad_click_messages", "published_at", 4)
+    staged = stage_table(folder, "ad_click_messages", "published_at", 4, delayed=True)
     stream = stream_ads.parse_click_stream(read_stream_folder(spark, staged, SCHEMAS["ad_click_messages"], 1))
     table = stream_ads.run_region_counts(spark, stream, Workspace(spark, "test_region"))
     from clickloom.plans import job_sql
@@ -354,24 +362,18 @@ def test_click_view_join_pairs_across_batches(spark):
     logs_dir = stage([[log(0, 2, "8")], [log(1, 2, "7")], [log(2, 6, "7")]], log_schema)
     clicks_stream = stream_ads.parse_click_stream(read_stream_folder(spark, clicks_dir, SCHEMAS["ad_click_messages"], 1))
     logs_stream = pagelog.parse_page_log(read_stream_folder(spark, logs_dir, SCHEMAS["page_log_messages"], 1)).where(
-        "is_valid").withWatermark("published_at", "10 minutes").dropDuplicates(["msg_offset", "published_at"])
-    ws = Workspace(spark, "test_pairs")
-    pairs = pagelog.click_view_pairs(clicks_stream, logs_stream)
-    out = stream_ads.BatchLog(spark, ws.sub("pairs"), pagelog.PAIR_SCHEMA)
-    stream_ads.drain_with_batches(pairs, lambda df, bid: out.write(df, bid), ws.sub("checkpoint"))
-    got = sorted((r["user_id"], r["ad_id"], r["click_offset"], r["log_offset"]) for r in out.read().collect())
+        "is_valid")
+    out = pagelog.run_click_view_join(spark, clicks_stream, logs_stream, Workspace(spark, "test_pairs"))
+    got = sorted((r["user_id"], r["ad_id"], r["click_offset"], r["log_offset"]) for r in out.collect())
     assert got == [(7, 11, 0, 1), (7, 12, 1, 1)]
 
 
 def test_click_trend_same_over_many_batches(spark):
-    from pyspark.sql import types as T
     folder = data_dir("sf0.001")
-    staged = stage_table(folder, "ad_click_messages", "published_at", 4)
+    staged = stage_table(folder, "ad_click_messages", "published_at", 4, delayed=True)
     stream = stream_ads.parse_click_stream(read_stream_folder(spark, staged, SCHEMAS["ad_click_messages"], 1))
-    schema = T.StructType([T.StructField("window_end", T.TimestampType()),
-                           T.StructField("bucket_start", T.TimestampType()), T.StructField("clicks", T.LongType())])
-    rows = stream_ads.run_updates(spark, stream_ads.trend_counts(stream), ["window_end", "bucket_start"],
-                                  Workspace(spark, "test_trend"), schema)
+    rows = stream_ads.run_counts(spark, stream, stream_ads.trend_counts, Workspace(spark, "test_trend"),
+                                 stream_ads.TREND_SCHEMA)
     result = rows.select("window_end", "bucket_start", F.date_format("bucket_start", "mm:ss").alias("xtime"), "clicks")
     from clickloom.plans import job_sql
     assert_same_rows(result, job_sql("stream_click_trend"), folder)
