@@ -7,7 +7,7 @@
 3. Signatures are cut into bands.  In each bucket of equal bands the members are compared, in full, with the one
    that meets most others: in a family of edited copies that is the original or close to it.
 4. Confirmed links are merged into components.  Only in buckets that still hold several groups are documents of
-   different groups compared with each other.  A shingle that no other such document has cannot be shared, so a
+   different groups compared with each other, first with a few members and then, where groups are still apart, all.  A shingle that no other such document has cannot be shared, so a
    document with too many of those is linked with nothing and needs no comparison.
 """
 
@@ -26,6 +26,8 @@ from clickloom.operators.distribution import checkpointed
 
 SLOTS = 64
 BAND_ROWS = 4
+#: In buckets that hold several groups, so many random members are compared with all others before the rest is.
+LEADER_ROUNDS = 2
 _UNSET = np.uint64(0xFFFFFFFFFFFFFFFF)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -162,12 +164,23 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         .where(F.col("common") * 100 >= F.col("size") * percent).select("bucket", "id", "size", "common")
     split = checkpointed(_in_split_buckets(split, groups).join(
         classes.select(F.col("first_id").alias("id"), "bands"), "id"))
-    others = split.select("bucket", *[F.col(c).alias(f"other_{c}") for c in ("id", "size", "common", "component", "bands")])
+    details = ["id", "size", "common", "component", "bands"]
     possible = F.least("common", "other_common") * (100 + percent) >= (F.col("size") + F.col("other_size")) * percent
     first_met = F.element_at(F.array_intersect("bands", "other_bands"), 1) == F.col("bucket")
-    pairs = split.join(others, "bucket").where("id < other_id and component <> other_component") \
-        .where(possible & first_met).withColumnRenamed("other_id", "other")
-    groups = components(links.unionByName(_confirmed(_pairs(pairs), sets, percent)))
+    for turn in range(LEADER_ROUNDS + 1):
+        if turn < LEADER_ROUNDS:
+            others = split.groupBy("bucket").agg(
+                F.min_by(F.struct(*details), F.xxhash64("id", "bucket", F.lit(turn))).alias("other")) \
+                .select("bucket", *[F.col(f"other.{c}").alias(f"other_{c}") for c in details])
+            met = split.join(others, "bucket").where(possible)
+        else:
+            others = split.select("bucket", *[F.col(c).alias(f"other_{c}") for c in details])
+            met = split.join(others, "bucket").where("id < other_id").where(possible & first_met)
+        pairs = _pairs(met.where("component <> other_component").withColumnRenamed("other_id", "other"))
+        links = checkpointed(links.unionByName(_confirmed(pairs, sets, percent)))
+        groups = components(links)
+        if turn < LEADER_ROUNDS:
+            split = checkpointed(_in_split_buckets(split.drop("component"), groups))
 
     named = classes.select("set_1", "set_2", "first_id") \
         .join(groups.withColumnRenamed("node", "first_id"), "first_id", "left") \
