@@ -198,13 +198,22 @@ def test_offset_source_resumes_after_last_offset(spark):
     folder = data_dir("sf0.001")
     ws = Workspace(spark, "test_offsets")
     path = table_path(folder, "ad_click_messages")
-    first = stream_ads.run_offset_source(spark, path, ws, start=0, end=300, max_offsets_per_trigger=70, ranges=3)
+    first = stream_ads.run_offset_source(spark, path, ws, start=0, end=300, max_offsets_per_trigger=70, offsets_per_task=25)
     assert first.read().count() == duckdb_rows(
         "SELECT count(DISTINCT msg_offset) FROM ad_click_messages WHERE msg_offset < 300", folder)[0][0]
-    again = stream_ads.run_offset_source(spark, path, ws, start=0, end=300, max_offsets_per_trigger=70, ranges=3)
+    batches = [r[0] for r in spark.read.parquet(ws.sub("messages")).groupBy("batch").agg(F.max("msg_offset"))
+               .orderBy("batch").select("max(msg_offset)").collect()]
+    assert batches == sorted(batches)
+    again = stream_ads.run_offset_source(spark, path, ws, start=0, end=450, max_offsets_per_trigger=70, offsets_per_task=25)
     got = again.read()
     assert got.count() == got.select("msg_offset").distinct().count()
-    assert got.agg(F.max("msg_offset")).first()[0] < 300
+    assert got.count() == duckdb_rows(
+        "SELECT count(DISTINCT msg_offset) FROM ad_click_messages WHERE msg_offset < 450", folder)[0][0]
+    # The restarted query goes on after offset 300 and never plans an earlier one again.
+    planned = [r[0] for r in spark.read.text(ws.sub("checkpoint") + "/offsets")
+               .selectExpr("_metadata.file_name::int n", "get_json_object(value, '$.offset')::bigint o")
+               .where("o is not null").orderBy("n").select("o").collect()]
+    assert planned == sorted(planned) and planned[-1] == 450
 
 
 def test_top2_changes_golden(spark):
