@@ -16,7 +16,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.llm.words import find_words, slices
+from clickloom.llm.words import find_words, mix, seeded, slices
+from clickloom.operators.distribution import checkpointed
 
 #: Most texts of each label that the word weights are fitted on.
 LABELLED_TEXTS = 10_000
@@ -123,7 +124,8 @@ def _disguised(column: pa.Array) -> tuple[list[str], np.ndarray]:
     for first, last in zip(edges[::2], edges[1::2], strict=True):
         if last - first >= 3:
             letters = data[words.start[first:last + 1]].tobytes().decode()
-            for at in range(0, len(letters), LONGEST):
+            # The first letter may be a word of its own, as in "a f o o l".
+            for at in (0, 1, *range(LONGEST, len(letters), LONGEST)):
                 if len(set(letters[at:at + LONGEST])) > 2:
                     found.append(" ".join(letters[at:at + LONGEST]))
                     lone.append(words.row[first])
@@ -153,8 +155,17 @@ def _word_lists(model: np.ndarray):
                 order = np.lexsort((hashes, rows))
                 hashes, rows = hashes[order], rows[order]
                 new = np.append(True, (hashes[1:] != hashes[:-1]) | (rows[1:] != rows[:-1]))[:len(rows)]
-                toxic = np.asarray(part["toxic"])[rows[new]]
-                yield pa.RecordBatch.from_arrays([pa.array(hashes[new].view(np.int64)), pa.array(toxic)], ["word", "toxic"])
+                hashes, ends = hashes[new], np.cumsum(np.bincount(rows[new], minlength=part.num_rows))
+                filled = np.diff(ends, prepend=0) > 0
+                begins = np.append(0, ends)[:-1][filled]
+                family = np.zeros(part.num_rows, np.uint64)
+                for seed in (1, 2):
+                    if len(hashes):
+                        family[filled] = mix(family[filled] + np.minimum.reduceat(seeded(hashes, seed), begins))
+                yield pa.RecordBatch.from_arrays(
+                    [part["toxic"], pa.array(family.view(np.int64)),
+                     pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(hashes.view(np.int64)))],
+                    ["toxic", "family", "words"])
     return lists
 
 
@@ -162,22 +173,24 @@ def learn_toxic_words(docs: DataFrame, labels: DataFrame, model: np.ndarray, mos
     """Word weights from labelled texts: log ratios of how often toxic and other texts hold a word.
 
     The fit is bounded: of each label in ``labels(doc_id, toxic)`` the ``most`` documents whose ids have the smallest
-    hashes.
+    hashes.  Near copies of a text, which share the least of two hashes of their words, count once.
     """
+    total = {row[0]: row[1] for row in labels.where("toxic is not null").groupBy("toxic").count().collect()}
+    if len(total) < 2:
+        return {"base": -9.0 if 0 in total else 9.0 if total else 0.0, "words": {}}
     chosen = None
     for label in (0, 1):
         part = labels.where(F.col("toxic") == label).select("doc_id", F.col("toxic").cast("int").alias("toxic")) \
             .orderBy(F.xxhash64("doc_id")).limit(most)
         chosen = part if chosen is None else chosen.unionByName(part)
-    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    sizes = {row[0]: row[1] for row in chosen.groupBy("toxic").count().collect()}
-    bad, good = sizes.get(1, 0), sizes.get(0, 0)
-    if not bad or not good:
-        return {"base": 0.0 if bad == good else 9.0 if bad else -9.0, "words": {}}
-    share = bad / (bad + good)
-    words = texts.select("text", "toxic").mapInArrow(_word_lists(model), "word long, toxic int") \
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
+    lists = checkpointed(texts.mapInArrow(_word_lists(model), "toxic int, family long, words array<long>")
+                         .dropDuplicates(["toxic", "family"]))
+    bad, n_texts = lists.agg(F.coalesce(F.sum("toxic"), F.lit(0)), F.count("*")).first()
+    good, share = n_texts - bad, (bad + 0.5) / (n_texts + 1)
+    words = lists.select("toxic", F.explode("words").alias("word")) \
         .groupBy("word").agg(F.sum("toxic").alias("bad"), F.count("*").alias("n")) \
-        .where((F.col("bad") >= 3) & (F.col("bad") > 4 * share * F.col("n")))
+        .where((F.col("bad") >= 3) & (F.col("bad") * (1 - share) > 4 * share * (F.col("n") - F.col("bad"))))
     rows = words.orderBy(F.desc("bad"), "word").limit(20_000).collect()
     found = {}
     for row in rows:
@@ -185,7 +198,7 @@ def learn_toxic_words(docs: DataFrame, labels: DataFrame, model: np.ndarray, mos
         chance = hits * np.log(hits / n / share) + ((n - hits) * np.log((n - hits) / n / (1 - share)) if n > hits else 0)
         if chance > np.log(NEW_WORDS * (bad + good)):
             found[row.word] = float(np.log((hits + 0.5) / (bad + 1)) - np.log((n - hits + 0.5) / (good + 1)))
-    return {"base": float(np.log(share / (1 - share))), "words": found}
+    return {"base": float(np.log(total[1] / total[0])), "words": found}
 
 
 def _score(model: np.ndarray, weights: dict):
