@@ -59,7 +59,7 @@ def components(links: DataFrame) -> DataFrame:
     links, before = checkpointed(links.distinct()), None
     while True:
         state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before:
+        if state == before or not state[0]:
             return links.select(F.col("b").alias("node"), F.col("a").alias("component")) \
                 .unionByName(links.select(F.col("a").alias("node"), F.col("a").alias("component")).distinct())
         links, before = checkpointed(_to_smallest(_to_smallest(links, True), False)), state

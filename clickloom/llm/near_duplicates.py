@@ -7,8 +7,9 @@
 3. Signatures are cut into bands.  In each bucket of equal bands the members are compared, in full, with the one
    that meets most others: in a family of edited copies that is the original or close to it.
 4. Confirmed links are merged into components.  Only in buckets that still hold several groups are documents of
-   different groups compared with each other.  A shingle that no other such document has cannot be shared, so a
-   document with too many of those is linked with nothing and needs no comparison.
+   different groups matched with each other, by the parity of their shingle counts in 1024 hash cells.  Two sets
+   differ in at least as many shingles as in parities, so a pair whose parities differ too much cannot be a link, and
+   only the few pairs that remain are compared in full.  The links found there merge whole groups.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ from clickloom.operators.distribution import checkpointed
 
 SLOTS = 64
 BAND_ROWS = 4
+PARITY_WORDS = 16
+PARITY = [f"parity_{i}" for i in range(PARITY_WORDS)]
 _UNSET = np.uint64(0xFFFFFFFFFFFFFFFF)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -83,6 +86,13 @@ def _signer(shingle_words: int):
     return sign
 
 
+def parities(hashes: np.ndarray, rows: np.ndarray, n_rows: int) -> np.ndarray:
+    """For each set, whether an odd number of its hashes falls into each of 1024 cells, as ``(n_rows, 16)`` bit words."""
+    cells = PARITY_WORDS * 64
+    odd = np.bincount(rows * cells + (seeded(hashes, 0) % np.uint64(cells)).astype(np.int64), minlength=n_rows * cells) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").view("<i8").reshape(n_rows, PARITY_WORDS)
+
+
 def _set_maker(shingle_words: int):
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -90,8 +100,9 @@ def _set_maker(shingle_words: int):
                 hashes, rows = distinct_shingles(find_words(part["text"], LOWER), shingle_words)
                 offsets = np.concatenate([[0], np.cumsum(np.bincount(rows, minlength=part.num_rows))])
                 yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"], pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(hashes.view(np.int64)))],
-                    ["doc_id", "shingles"])
+                    [part["doc_id"], pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(hashes.view(np.int64))),
+                     *[pa.array(word) for word in parities(hashes, rows, part.num_rows).T]],
+                    ["doc_id", "shingles", *PARITY])
     return sets
 
 
@@ -101,7 +112,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("shingles_b"))
     common = F.size(F.array_intersect("shingles_a", "shingles_b"))
     union = F.size("shingles_a") + F.size("shingles_b") - common
-    return pairs.join(right, "b").join(left, "a").where(common * 100 >= union * percent).select("a", "b")
+    return pairs.join(right, "b").join(left, "a").where(common * 100 >= union * percent).select(pairs.columns)
 
 
 def _pairs(met: DataFrame) -> DataFrame:
@@ -145,7 +156,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     members = members.drop("met").join(met, "id")
     sets = checkpointed(docs.join(met.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
                         .dropDuplicates(["doc_id"])
-                        .mapInArrow(_set_maker(shingle_words), "doc_id long, shingles array<long>"))
+                        .mapInArrow(_set_maker(shingle_words), "doc_id long, shingles array<long>, " + ", ".join(f"{p} long" for p in PARITY)))
 
     central = members.groupBy("bucket").agg(F.max_by(F.struct("id", "size"), F.struct("met", "id")).alias("other")) \
         .select("bucket", F.col("other.id").alias("other"), F.col("other.size").alias("other_size"))
@@ -153,25 +164,20 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     links = checkpointed(_confirmed(_pairs(members.join(central, "bucket").where(near)), sets, percent))
     groups = components(links)
 
-    split = _in_split_buckets(members.select("bucket", "id", "size"), groups)
-    lone = sets.join(split.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi") \
-        .select("doc_id", F.explode("shingles").alias("shingle")) \
-        .groupBy("shingle").agg(F.count("*").alias("n"), F.min("doc_id").alias("id")).where("n = 1") \
-        .groupBy("id").agg(F.count("*").alias("lone"))
-    split = split.join(lone, "id", "left").withColumn("common", F.col("size") - F.coalesce("lone", F.lit(0))) \
-        .where(F.col("common") * 100 >= F.col("size") * percent).select("bucket", "id", "size", "common")
-    split = checkpointed(_in_split_buckets(split, groups).join(
-        classes.select(F.col("first_id").alias("id"), "bands"), "id"))
-    others = split.select("bucket", *[F.col(c).alias(f"other_{c}") for c in ("id", "size", "common", "component", "bands")])
-    possible = F.least("common", "other_common") * (100 + percent) >= (F.col("size") + F.col("other_size")) * percent
-    first_met = F.element_at(F.array_intersect("bands", "other_bands"), 1) == F.col("bucket")
-    pairs = split.join(others, "bucket").where("id < other_id and component <> other_component") \
-        .where(possible & first_met).withColumnRenamed("other_id", "other")
-    groups = components(links.unionByName(_confirmed(_pairs(pairs), sets, percent)))
+    split = checkpointed(_in_split_buckets(members.select("bucket", "id", "size"), groups)
+                         .join(sets.select(F.col("doc_id").alias("id"), *PARITY), "id"))
+    others = split.select("bucket", *[F.col(c).alias(f"other_{c}") for c in split.columns if c != "bucket"])
+    differing = sum(F.bit_count(F.col(p).bitwiseXOR(F.col(f"other_{p}"))) for p in PARITY)
+    possible = differing * (100 + percent) <= (F.col("size") + F.col("other_size")) * (100 - percent)
+    pairs = split.join(others, "bucket").where("id < other_id and component <> other_component").where(possible) \
+        .select(F.col("id").alias("a"), F.col("other_id").alias("b"), "component", "other_component").distinct()
+    merged = components(_confirmed(pairs, sets, percent).select(F.col("component").alias("a"), F.col("other_component").alias("b"))) \
+        .select(F.col("node").alias("group"), F.col("component").alias("merged"))
 
     named = classes.select("set_1", "set_2", "first_id") \
         .join(groups.withColumnRenamed("node", "first_id"), "first_id", "left") \
-        .select("set_1", "set_2", F.coalesce("component", "first_id").alias("component_id"))
+        .withColumn("group", F.coalesce("component", "first_id")).join(merged, "group", "left") \
+        .select("set_1", "set_2", F.coalesce("merged", "group").alias("component_id"))
     grouped = with_words.select("doc_id", "n_shingles", "set_1", "set_2").join(named, ["set_1", "set_2"]) \
         .select("doc_id", "n_shingles", "component_id")
     alone = signed.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))

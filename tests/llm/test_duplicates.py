@@ -7,7 +7,7 @@ import pytest
 
 from clickloom.llm.benchmark_leaks import HammingIndex, benchmark_leaks
 from clickloom.llm.components import components
-from clickloom.llm.near_duplicates import near_duplicates, super_min_hash
+from clickloom.llm.near_duplicates import near_duplicates, parities, super_min_hash
 from clickloom.llm.repeated_passages import remove_repeated_passages
 from clickloom.llm.words import mix
 from tests.llm.corpus import near_copies, no_documents, odd_documents
@@ -50,6 +50,24 @@ def test_signatures_estimate_similarity():
     assert len(np.unique(few >> np.uint64(56))) > 1 and not (few == np.uint64(2**64 - 1)).any()
 
 
+def test_sets_differ_in_at_least_as_many_shingles_as_parities():
+    hashes = mix(np.arange(1, 5001, dtype=np.uint64))
+    for apart in (0, 1, 30, 2000):
+        sets = np.concatenate([hashes[:3000], hashes[apart:3000], hashes[3000:3000 + apart]])
+        a, b = parities(sets, np.repeat([0, 1], 3000), 2)
+        differing = sum(int(x).bit_count() for x in (a ^ b).view(np.uint64))
+        assert differing <= 2 * apart and differing % 2 == 0
+        assert apart != 30 or differing > 50
+
+
+def test_many_edited_copies_equal_all_pairs(spark):
+    texts = near_copies(seed=8, families=2, copies=60, length=60)
+    docs = odd_documents(spark, texts)
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(docs, 3, 85).collect()}
+    assert got == groups_by_hand({r.doc_id: r.text for r in docs.collect()}, 3, 85)
+    assert 10 < len({group for _, group in got.values()}) < len(got) - 10
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i + 1, i) for i in range(200)] + [(900, 901), (901, 900), (7, 7)], "a long, b long")
     got = {r.node: r.component for r in components(links.repartition(5)).collect()}
