@@ -1,5 +1,6 @@
 """Near duplicates, repeated passages and benchmark leaks against direct statements of their rules."""
 
+import random
 import re
 
 import numpy as np
@@ -60,8 +61,14 @@ def test_sets_differ_in_at_least_as_many_shingles_as_parities():
         assert apart != 30 or differing > 50
 
 
-def test_many_edited_copies_equal_all_pairs(spark):
+@pytest.mark.parametrize("edit", ["replaced", "cut", "grown"])
+def test_many_edited_copies_equal_all_pairs(spark, edit):
     texts = near_copies(seed=8, families=2, copies=60, length=60)
+    rng = random.Random(4)
+    if edit == "cut":
+        texts = [" ".join(t.split()[rng.randrange(9):60 - rng.randrange(9)]) for t in texts]
+    if edit == "grown":
+        texts = [t + " more" * rng.randrange(2) + "".join(f" m{i}" for i in range(rng.randrange(12))) for t in texts]
     docs = odd_documents(spark, texts)
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(docs, 3, 85).collect()}
     assert got == groups_by_hand({r.doc_id: r.text for r in docs.collect()}, 3, 85)
