@@ -479,3 +479,19 @@ def category_funnel(actions: DataFrame) -> DataFrame:
 def category_funnel_job(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     return category_funnel(read_table(spark, data_dir, "user_actions"))
+
+
+def lapsed_users(actions: DataFrame) -> DataFrame:
+    """Users who were active on one day and absent on the next: ``(absent_date, user_id)``.
+
+    Only days on which the log has any action count as a next day, so the end of the log makes nobody absent.  Rows
+    without a user or a valid date are left out.
+    """
+    active = actions.select(F.col("action_date").try_cast("date").alias("absent_date"), "user_id").dropna().distinct()
+    expected = active.select(F.date_add("absent_date", 1).alias("absent_date"), "user_id")
+    days = active.select("absent_date").distinct()
+    return expected.join(days, "absent_date", "left_semi").join(active, ["absent_date", "user_id"], "left_anti")
+
+
+def lapsed_users_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lapsed_users(read_table(spark, data_dir, "user_actions"))
