@@ -71,6 +71,9 @@ def character_model(docs: DataFrame) -> np.ndarray:
 
 def decode(word: str, model: np.ndarray) -> str:
     """Most likely original of a lower-case word; a space in it may join or divide."""
+    end = len(word)
+    while end and (word[end - 1] == "!" or not (word[end - 1].isalnum() or word[end - 1] in LOOKALIKES)):
+        end -= 1
     lattice: list[tuple[str, ...]] = []
     at = 0
     while at < len(word):
@@ -82,7 +85,8 @@ def decode(word: str, model: np.ndarray) -> str:
         elif c in FILLERS:
             lattice.append(("",))
         else:
-            readings = tuple(LOOKALIKES.get(c, c))
+            # After the last letter an exclamation mark may be just that.
+            readings = ("i", "") if c == "!" and at >= end else tuple(LOOKALIKES.get(c, c))
             lattice += [readings] * min(run, 2) if run < 3 else [tuple(x * n for x in readings for n in (1, 2))]
         at += run
     best: dict[int, tuple[float, str]] = {0: (0.0, "")}
@@ -110,12 +114,12 @@ def _disguised(column: pa.Array) -> tuple[list[str], np.ndarray]:
     letter, odd, filler = _LETTER[data], _DISGUISE[data], _FILLER[data]
     starts = np.zeros(len(data), bool)
     starts[words.start] = True
-    before = np.append(False, letter[:-1] | odd[:-1])
-    inner = odd[:-2] & (letter[1:-1] | odd[1:-1] & letter[2:]) & (before[:-2] | starts[:-2])
-    spread = np.zeros(len(inner), bool)
+    # Look-alikes stand for letters where they touch one, be it before or after them; plain numbers stay numbers.
+    mixed = ((odd[:-1] & letter[1:] | letter[:-1] & odd[1:]) & ~starts[1:])[:-1]
+    spread = np.zeros(len(mixed), bool)
     spread[:-2] = letter[:-4] & filler[1:-3] & letter[2:-2] & filler[3:-1]
     same = letter[:-2] & (data[:-2] == data[1:-1]) & (data[:-2] == data[2:])
-    which = np.unique(np.searchsorted(words.start, np.flatnonzero(inner | spread | same), side="right") - 1)
+    which = np.unique(np.searchsorted(words.start, np.flatnonzero(mixed | spread | same), side="right") - 1)
     found, rows = [words.word(i) for i in which], [words.row[which]]
     single = (words.end - words.start == 1) & (letter | odd)[words.start]
     linked = single[1:] & single[:-1] & (words.row[1:] == words.row[:-1])

@@ -2,11 +2,13 @@
 
 import random
 
+import pyarrow as pa
+
 from clickloom.llm.importance import importance_sample
 from clickloom.llm.languages import identify_languages, learn_dictionaries
 from clickloom.llm.line_rules import clean_lines
 from clickloom.llm.piece_counts import PieceCounter, piece_counts
-from clickloom.llm.toxicity import character_model, decode, learn_toxic_words, toxicity_scores
+from clickloom.llm.toxicity import _disguised, character_model, decode, learn_toxic_words, toxicity_scores
 from tests.llm.corpus import made_up_words, no_documents, odd_documents
 
 
@@ -69,6 +71,16 @@ def test_disguised_insults_are_read(spark):
     tests = odd_documents(spark, ["you gr0bn1k !", "such a S L U R V O", "nothing here", "GROBNIK"])
     got = {r.doc_id: r.predicted for r in toxicity_scores(tests, model, weights).collect()}
     assert got == {1: 0, 2: 0, 3: 0, 4: 0, 5: 0, 6: 0, 10: 1, 11: 1, 12: 0, 13: 1}
+    # Disguised only at the end, or behind a quotation mark.
+    ends = odd_documents(spark, ["such a slurv0", "a slurv0, really", "SLURV0!", 'a "$lurvo"', "nothing here!", "room 455"])
+    got = {r.doc_id: r.predicted for r in toxicity_scores(ends, model, weights).collect() if r.doc_id >= 10}
+    assert got == {10: 1, 11: 1, 12: 1, 13: 1, 14: 0, 15: 0}
+
+
+def test_words_that_end_in_lookalikes_are_decoded():
+    # Misspellings made up for this test.
+    texts = ["so worthle$$", "worthle55", "idio7", "idi07.", "a$$", "455", "abc", "in 2014 or 1,000"]
+    assert _disguised(pa.array(texts))[0] == ["worthle$$", "worthle55", "idio7", "idi07.", "a$$"]
 
 
 def test_piece_counter_is_greedy():
