@@ -70,8 +70,8 @@ def _signer(shingle_words: int):
                 size = np.bincount(rows, minlength=part.num_rows)
                 totals = []
                 for seed in (1, 2):
-                    sums = np.concatenate([[0], np.cumsum(seeded(hashes, -seed))])
-                    totals.append(np.diff(sums[np.concatenate([[0], np.cumsum(size)])].astype(np.uint64)).view(np.int64))
+                    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(seeded(hashes, -seed))])
+                    totals.append(np.diff(sums[np.concatenate([[0], np.cumsum(size)])]).view(np.int64))
                 signature = super_min_hash(hashes, rows, part.num_rows)
                 bands = np.zeros((part.num_rows, SLOTS // BAND_ROWS), np.uint64)
                 for i in range(BAND_ROWS):

@@ -4,11 +4,12 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from clickloom.llm.benchmark_leaks import HammingIndex, benchmark_leaks
 from clickloom.llm.components import components
-from clickloom.llm.near_duplicates import near_duplicates, parities, super_min_hash
+from clickloom.llm.near_duplicates import _signer, near_duplicates, parities, super_min_hash
 from clickloom.llm.repeated_passages import remove_repeated_passages
 from clickloom.llm.words import mix
 from tests.llm.corpus import near_copies, no_documents, odd_documents
@@ -51,6 +52,14 @@ def test_signatures_estimate_similarity():
     assert len(np.unique(few >> np.uint64(56))) > 1 and not (few == np.uint64(2**64 - 1)).any()
 
 
+def test_copies_have_equal_keys_wherever_they_stand():
+    texts = [x for text in near_copies() for x in (text, "a copy of these few words")]
+    batch = pa.record_batch({"doc_id": pa.array(range(len(texts)), pa.int64()), "text": texts})
+    signed = pa.Table.from_batches(_signer(3)([batch])).to_pylist()
+    assert len({(r["set_1"], r["set_2"]) for r in signed[1::2]}) == 1
+    assert len({(r["set_1"], r["set_2"]) for r in signed}) == len(set(texts))
+
+
 def test_sets_differ_in_at_least_as_many_shingles_as_parities():
     hashes = mix(np.arange(1, 5001, dtype=np.uint64))
     for apart in (0, 1, 30, 2000):
