@@ -1,10 +1,11 @@
-"""Removal of passages that repeat across documents, by compaction of a de Bruijn graph of words.
+"""Removal of passages that repeat across documents, by matching runs of words.
 
-Every run of ``k`` consecutive words is an edge of the graph.  Edges are not sent one by one.  Consecutive edges that
-contain the same anchor, which is the word sequence of least hash inside each of them, form one unbranched stretch
-and travel as one row.  Equal edges have equal anchors, so a shuffle by anchor brings all their copies together,
+Every run of ``k`` consecutive words is an edge of the texts' de Bruijn graph.  Edges are not sent one by one.
+Consecutive edges that contain the same anchor, which is the word sequence of least hash inside each of them, form one
+stretch and travel as one row.  Equal edges have equal anchors, so a shuffle by anchor brings all their copies together,
 whichever stretches hold them.  There an edge that a document with a smaller id has as well is marked at its source
-coordinates; consecutive marks compact into spans, and a join takes the spans back to the texts.
+coordinates; consecutive marks join into spans, and a join takes the spans back to the texts.  Whether the graph
+branches does not matter, as each edge is judged by itself.
 """
 
 from __future__ import annotations
