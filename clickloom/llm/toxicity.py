@@ -23,6 +23,8 @@ from clickloom.operators.distribution import checkpointed
 LABELLED_TEXTS = 10_000
 #: Distinct words that each further text may bring; a link with the label must be too strong to be chance among them.
 NEW_WORDS = 1_000
+#: Least word hashes that near copies of a text must share; with few of them, unrelated long texts do too.
+FAMILY_HASHES = 8
 #: Originals of the characters used in disguises.
 LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s",
               "!": "i", "|": "il", "+": "t", "*": "aeiou"}
@@ -163,7 +165,7 @@ def _word_lists(model: np.ndarray):
                 filled = np.diff(ends, prepend=0) > 0
                 begins = np.append(0, ends)[:-1][filled]
                 family = np.zeros(part.num_rows, np.uint64)
-                for seed in (1, 2):
+                for seed in range(1, FAMILY_HASHES + 1):
                     if len(hashes):
                         family[filled] = mix(family[filled] + np.minimum.reduceat(seeded(hashes, seed), begins))
                 yield pa.RecordBatch.from_arrays(
@@ -177,7 +179,8 @@ def learn_toxic_words(docs: DataFrame, labels: DataFrame, model: np.ndarray, mos
     """Word weights from labelled texts: log ratios of how often toxic and other texts hold a word.
 
     The fit is bounded: of each label in ``labels(doc_id, toxic)`` the ``most`` documents whose ids have the smallest
-    hashes.  Near copies of a text, which share the least of two hashes of their words, count once.
+    hashes.  Near copies of a text, which share the least of each of ``FAMILY_HASHES`` hashes of their words, count
+    once.
     """
     total = {row[0]: row[1] for row in labels.where("toxic is not null").groupBy("toxic").count().collect()}
     if len(total) < 2:

@@ -2,13 +2,15 @@
 
 import random
 
+import numpy as np
 import pyarrow as pa
 
 from clickloom.llm.importance import importance_sample
 from clickloom.llm.languages import identify_languages, learn_dictionaries
 from clickloom.llm.line_rules import clean_lines
 from clickloom.llm.piece_counts import PieceCounter, piece_counts
-from clickloom.llm.toxicity import _disguised, character_model, decode, learn_toxic_words, toxicity_scores
+from clickloom.llm.toxicity import (_disguised, _word_lists, character_model, decode, learn_toxic_words,
+                                    toxicity_scores)
 from tests.llm.corpus import made_up_words, no_documents, odd_documents
 
 
@@ -83,6 +85,18 @@ def test_words_that_end_in_lookalikes_are_decoded():
     assert _disguised(pa.array(texts))[0] == ["worthle$$", "worthle55", "idio7", "idi07.", "a$$"]
 
 
+def test_only_near_copies_fall_into_one_family():
+    # Long texts that share most of a small vocabulary, then copies of one text with a word added.
+    rng = random.Random(6)
+    words = ["".join(rng.choices("bcdfghklmnprstvwz", k=7)) for _ in range(400)]
+    texts = [" ".join(rng.sample(words, 150)) for _ in range(300)]
+    copies = [f"{texts[0]} {word}" for word in words[:100]]
+    batch = pa.record_batch({"toxic": pa.array([0] * 400, pa.int32()), "text": texts + copies})
+    family = pa.Table.from_batches(_word_lists(np.zeros((28**3, 28)))([batch]))["family"].to_pylist()
+    assert len(set(family[:300])) >= 295
+    assert family[300:].count(family[0]) >= 90
+
+
 def test_piece_counter_is_greedy():
     rng = random.Random(5)
     pieces = {(x,) for x in range(3)} | {tuple(rng.choices(range(3), k=rng.randint(2, 6))) for _ in range(30)}
