@@ -39,8 +39,6 @@ _LETTER[97:123] = True
 _DISGUISE[[ord(c) for c in LOOKALIKES]] = True
 _FILLER[[ord(c) for c in FILLERS]] = True
 _SIDE = 28
-#: A run of single letters is decoded in parts of this length.
-LONGEST = 200
 
 
 def _lower(column: pa.Array) -> pa.Array:
@@ -91,10 +89,11 @@ def decode(word: str, model: np.ndarray) -> str:
             readings = ("i", "") if c == "!" and at >= end else tuple(LOOKALIKES.get(c, c))
             lattice += [readings] * min(run, 2) if run < 3 else [tuple(x * n for x in readings for n in (1, 2))]
         at += run
-    best: dict[int, tuple[float, str]] = {0: (0.0, "")}
+    # Each path is a chain of (rest of the chain, reading), so that its length does not slow down a step.
+    best: dict[int, tuple[float, tuple]] = {0: (0.0, ())}
     for readings in [*lattice, (" ",)]:
-        reached: dict[int, tuple[float, str]] = {}
-        for context, (score, text) in best.items():
+        reached: dict[int, tuple[float, tuple]] = {}
+        for context, (score, path) in best.items():
             for reading in readings:
                 state, total = context, score
                 for c in reading:
@@ -102,9 +101,13 @@ def decode(word: str, model: np.ndarray) -> str:
                     total += float(model[state, code])
                     state = (state * _SIDE + code) % _SIDE**3
                 if state not in reached or total > reached[state][0]:
-                    reached[state] = total, text + reading
+                    reached[state] = total, (path, reading)
         best = reached
-    return max(best.values())[1].strip()
+    path, text = max(best.values(), key=lambda x: x[0])[1], []
+    while path:
+        path, reading = path
+        text.append(reading)
+    return "".join(reversed(text)).strip()
 
 
 def _disguised(column: pa.Array) -> tuple[list[str], np.ndarray]:
@@ -131,9 +134,9 @@ def _disguised(column: pa.Array) -> tuple[list[str], np.ndarray]:
         if last - first >= 3:
             letters = data[words.start[first:last + 1]].tobytes().decode()
             # The first letter may be a word of its own, as in "a f o o l".
-            for at in (0, 1, *range(LONGEST, len(letters), LONGEST)):
-                if len(set(letters[at:at + LONGEST])) > 2:
-                    found.append(" ".join(letters[at:at + LONGEST]))
+            for at in (0, 1):
+                if len(set(letters[at:])) > 2:
+                    found.append(" ".join(letters[at:]))
                     lone.append(words.row[first])
     return found, np.concatenate([*rows, np.array(lone, np.int64)])
 

@@ -77,6 +77,9 @@ def test_disguised_insults_are_read(spark):
     ends = odd_documents(spark, ["such a slurv0", "a slurv0, really", "SLURV0!", 'a "$lurvo"', "nothing here!", "room 455"])
     got = {r.doc_id: r.predicted for r in toxicity_scores(ends, model, weights).collect() if r.doc_id >= 10}
     assert got == {10: 1, 11: 1, 12: 1, 13: 1, 14: 0, 15: 0}
+    # Spaces between all letters of a long text, with the insult at different places.
+    spaced = odd_documents(spark, [" ".join("wbc" * n + "slurvo" + "wbc" * 70) for n in range(60, 70)])
+    assert all(r.predicted for r in toxicity_scores(spaced, model, weights).collect() if r.doc_id >= 10)
 
 
 def test_words_that_end_in_lookalikes_are_decoded():
