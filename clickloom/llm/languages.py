@@ -41,16 +41,21 @@ def _compressors(dictionaries: tuple[tuple[str, bytes], ...]) -> list[zstandard.
 def learn_dictionaries(docs: DataFrame) -> tuple[tuple[str, bytes], ...]:
     """A raw-content dictionary for each language of ``docs(doc_id, text, lang)``.
 
-    The sample is bounded: of each language the ``DICTIONARY_BYTES / EXCERPT_BYTES`` texts of at least 300 letters
-    with the smallest hash (or of all texts, if none is that long), cut to ``EXCERPT_BYTES``.
+    The sample is bounded: of each language the ``DICTIONARY_BYTES / EXCERPT_BYTES`` distinct texts of at least 300
+    letters with the smallest hash (or of all texts, if none is that long).  Each adds ``EXCERPT_BYTES`` from a place
+    that its hash picks.
     """
-    order = F.struct((F.length("text") < 300).alias("short"), F.xxhash64("doc_id").alias("by"))
-    rows = docs.where("lang is not null and text is not null") \
-        .select("lang", F.struct(order.alias("order"), F.substring("text", 1, EXCERPT_BYTES).alias("text")).alias("row"))
-    count = DICTIONARY_BYTES // EXCERPT_BYTES
-    ranked = rows.selectExpr("lang", "row.order", "row.text", "row_number() over (partition by lang order by row.order) n")
+    docs = docs.where("lang is not null and text is not null") \
+        .select("doc_id", "lang", "text", (F.length("text") < 300).alias("short"), F.xxhash64("text").alias("by"))
+    distinct = docs.groupBy("lang", "short", "by").agg(F.min("doc_id").alias("doc_id"))
+    ranked = distinct.selectExpr("*", "row_number() over (partition by lang order by short, by) n")
+    chosen = ranked.where(F.col("n") <= DICTIONARY_BYTES // EXCERPT_BYTES)
+    places = F.greatest(F.length("text") - EXCERPT_BYTES + 1, F.lit(1))
+    excerpt = F.col("text").substr((F.pmod("by", places) + 1).cast("int"), F.lit(EXCERPT_BYTES))
+    rows = docs.join(F.broadcast(chosen), ["doc_id", "lang", "short", "by"]) \
+        .select("lang", "n", excerpt.alias("text")).dropDuplicates(["lang", "n"])
     texts: dict[str, list[bytes]] = {}
-    for row in ranked.where(F.col("n") <= count).select("lang", "n", "text").orderBy("lang", "n").collect():
+    for row in rows.orderBy("lang", "n").collect():
         texts.setdefault(row.lang, []).append(plain(row.text))
     return tuple((lang, b" ".join(x)) for lang, x in sorted(texts.items()) if len(b" ".join(x)) >= 8)
 

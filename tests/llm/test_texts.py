@@ -42,6 +42,18 @@ def test_language_of_made_up_tongues(spark):
     assert {r.lang_pred for r in identify_languages(docs, ()).collect()} == {"und"}
 
 
+def test_dictionaries_hold_each_text_once_and_not_only_beginnings(spark):
+    rng = random.Random(7)
+    word = lambda: "".join(rng.choices("abcdefghijklmnop", k=8))
+    copied = "copied " + " ".join(word() for _ in range(60))
+    long = ["beginning " + " ".join(word() for _ in range(2000)) for _ in range(20)]
+    docs = spark.createDataFrame([(i, text, "x") for i, text in enumerate([copied] * 200 + long)],
+                                 "doc_id long, text string, lang string")
+    (_, content), = learn_dictionaries(docs)
+    assert content.count(copied.encode()) == 1
+    assert content.count(b"beginning") < 5 and len(content) > 20 * 1400
+
+
 def test_importance_sample_prefers_target_and_has_exact_size(spark):
     rng = random.Random(3)
     good = [" ".join(made_up_words(rng, 60)) for _ in range(60)]
