@@ -5,20 +5,50 @@ from __future__ import annotations
 import json
 import os
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import regex
 from tokenizers import Tokenizer
 
-from clickloom.llm.words import find_words
+from clickloom.llm.words import Words, find_words, word_hashes
 
 #: The parts into which the tokenizer splits a lower-case word.
 PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 #: Words of these characters are split here; the tokenizer's own normalizer handles all others.
 _SIMPLE = regex.compile("[!-~¡-ÿ]+")
-#: A worker forgets the ids of the words it has seen when it knows so many.
-KNOWN_WORDS = 500_000
+#: A worker forgets the ids of the parts it has seen when it knows so many.
+KNOWN_PARTS = 1_000_000
+_LETTER, _DIGIT, _MARK, _OTHER = range(1, 5)
+
+
+def _byte_kinds() -> np.ndarray:
+    """Kind of each byte; words with a byte of kind ``_OTHER`` are not divided before they are tokenized."""
+    kinds = np.full(256, _OTHER, np.uint8)
+    kinds[33:127] = _MARK
+    kinds[[*range(65, 91), *range(97, 123)]] = _LETTER
+    kinds[48:58] = _DIGIT
+    kinds[[0xC3, *range(0x80, 0xC0)]] = _LETTER  # from À to ÿ
+    kinds[[ord("'"), 0x97, 0xB7]] = _OTHER  # contractions, and the two of these that are no letters
+    return kinds
+
+
+_KINDS = _byte_kinds()
+
+
+def word_parts(words: Words) -> Words:
+    """Divide words where the tokenizer divides them in any case: around digits, and between letters and marks."""
+    kind = _KINDS[words.data]
+    others = np.append(0, np.cumsum(kind == _OTHER))
+    whole = others[words.end] > others[words.start]
+    cut = np.flatnonzero((kind[1:] != kind[:-1]) | (kind[1:] == _DIGIT)) + 1
+    word = np.searchsorted(words.start, cut, side="right") - 1
+    inside = (word >= 0) & (cut > words.start[word]) & (cut < words.end[word]) & ~whole[word] if len(word) else []
+    cut, word = cut[inside], word[inside]
+    start, end = np.sort(np.append(words.start, cut)), np.sort(np.append(words.end, cut))
+    row = words.row[np.sort(np.append(np.arange(len(words.row)), word))]
+    return Words(words.data, words.offsets, start, end, row, word_hashes(words.data, start, end - start))
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -42,7 +72,7 @@ def byte_names() -> dict[str, int]:
 
 
 class TextEncoder:
-    """Token ids of texts; each distinct word is tokenized once while it is remembered.
+    """Token ids of texts; each distinct part of a word is tokenized once while it is remembered.
 
     The tokenizer drops white space and never joins text across it, so the ids of a text are those of its words.
     """
@@ -51,40 +81,45 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.encode_special_tokens = True
         self.names = {b: c for c, b in byte_names().items()}
-        self.known: dict[int, list[int]] = {}
-        self.parts: dict[str, list[int]] = {}
+        self.forget()
+
+    def forget(self) -> None:
+        """Start with no known parts: their sorted hashes, where the ids of each begin in ``ids``, and how many."""
+        self.known, self.ids = np.zeros(0, np.uint64), np.zeros(0, np.uint32)
+        self.begin, self.size = np.zeros(0, np.int64), np.zeros(0, np.int64)
 
     def word_ids(self, word: str) -> list[int]:
         if not _SIMPLE.fullmatch(word):
             return self.tokenizer.encode(word, add_special_tokens=False).ids
-        ids = []
-        for part in PARTS.findall(word.lower()):
-            if part not in self.parts:
-                named = part.encode().decode("latin-1").translate(self.names)
-                self.parts[part] = [x.id for x in self.tokenizer.model.tokenize(named)]
-            ids += self.parts[part]
-        return ids
+        return [x.id for part in PARTS.findall(word.lower())
+                for x in self.tokenizer.model.tokenize(part.encode().decode("latin-1").translate(self.names))]
+
+    def learn(self, hashes: np.ndarray, words: list[str]) -> None:
+        """Remember the ids of words with these sorted hashes, none of which is known."""
+        found = [self.word_ids(word) for word in words]
+        size = np.fromiter(map(len, found), np.int64, len(found))
+        at = np.searchsorted(self.known, hashes)
+        self.known = np.insert(self.known, at, hashes)
+        self.begin = np.insert(self.begin, at, len(self.ids) + np.cumsum(size) - size)
+        self.size = np.insert(self.size, at, size)
+        self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(found), np.uint32, size.sum()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and where each text's ids begin (one entry more than texts)."""
-        words = find_words(texts)
-        hashes, first, which = np.unique(words.hash, return_index=True, return_inverse=True)
-        if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
-            self.parts.clear()
-        found = []
-        for key, at in zip(hashes.tolist(), first.tolist(), strict=True):
-            ids = self.known.get(key)
-            if ids is None:
-                ids = self.known[key] = self.word_ids(words.word(at))
-            found.append(ids)
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        flat = np.fromiter((x for ids in found for x in ids), np.uint32, sizes.sum())
-        size = sizes[which]
+        parts = word_parts(find_words(texts))
+        hashes, first, which = np.unique(parts.hash, return_index=True, return_inverse=True)
+        if len(self.known) > KNOWN_PARTS:
+            self.forget()
+        at = np.searchsorted(self.known, hashes)
+        new = np.append(self.known, 0)[at] != hashes
+        new[at == len(self.known)] = True
+        self.learn(hashes[new], [parts.word(i) for i in first[new].tolist()])
+        at = np.searchsorted(self.known, hashes)[which]
+        size = self.size[at]
         ends = np.cumsum(size)
-        source = np.repeat((np.cumsum(sizes) - sizes)[which] - (ends - size), size) + np.arange(size.sum())
-        bounds = np.concatenate([[0], np.cumsum(np.bincount(words.row, weights=size, minlength=len(texts)))])
-        return flat[source], bounds.astype(np.int64)
+        source = np.repeat(self.begin[at] - (ends - size), size) + np.arange(size.sum())
+        bounds = np.append(0, ends)[np.append(0, np.cumsum(parts.counts()))]
+        return self.ids[source], bounds
 
 
 @lru_cache(maxsize=1)
