@@ -15,7 +15,7 @@ from clickloom.functions.parsing import INTEGER_TEXT
 from clickloom.session import Workspace, use_utc
 from clickloom.sources.tables import read_table_stream
 from clickloom.streaming.ads import click_stream, run_updates
-from clickloom.streaming.state import BatchLog, VersionedTable, drain_fresh
+from clickloom.streaming.state import BatchLog, VersionedTable, drain_fresh, drain_with_batches, state_on_disk
 from clickloom.streaming.visits import dropped_rows, run_late_filter
 
 # The text fields of an app-log message, in document order.
@@ -140,8 +140,9 @@ def run_pv_uv(spark: SparkSession, stream: DataFrame, ws: Workspace, window_minu
 # Clicks joined with app-log messages of the same user in the same 5 s window
 # ---------------------------------------------------------------------------
 
-SIDE_SCHEMA = T.StructType([T.StructField("user_id", T.LongType()), T.StructField("w_ms", T.LongType()),
-                            T.StructField("msg_offset", T.LongType()), T.StructField("ad_id", T.LongType())])
+PAIR_SCHEMA = T.StructType([T.StructField("window_start", T.TimestampType()), T.StructField("user_id", T.LongType()),
+                            T.StructField("ad_id", T.LongType()), T.StructField("click_offset", T.LongType()),
+                            T.StructField("log_offset", T.LongType())])
 
 
 def window_rows(rows: DataFrame, time_ms: str, window_ms: int = 5000) -> DataFrame:
@@ -156,19 +157,22 @@ def user_logs(logs: DataFrame) -> DataFrame:
         F.lit(None).cast("bigint").alias("ad_id")).where(F.col("user_id").isNotNull())
 
 
-def run_click_view_join(spark: SparkSession, clicks: DataFrame, logs: DataFrame, ws: Workspace) -> DataFrame:
+def run_click_view_join(spark: SparkSession, clicks: DataFrame, logs: DataFrame, ws: Workspace) -> BatchLog:
     """Pairs of clicks and app-log messages of one user in one 5-second window, however far apart they arrive.
 
-    Both streams are stored as they come, without repeated offsets, and joined when the result is read.  A stream
-    join would have to keep both sides in memory for ever, or drop delayed messages.
+    Each micro-batch joins its new clicks with all messages so far and its new messages with all clicks so far, and
+    logs the new pairs.  Both sides stay in the state store, by user and window, as any of them may still meet a delayed
+    partner.  A message that is delivered again makes no new pairs.
     """
-    click_log, view_log = BatchLog(spark, ws.sub("clicks"), SIDE_SCHEMA), BatchLog(spark, ws.sub("views"), SIDE_SCHEMA)
-    drain_fresh(clicks, lambda batch, i: click_log.write(window_rows(batch, "event_ms"), i), ws, "click")
-    drain_fresh(user_logs(logs), lambda batch, i: view_log.write(window_rows(batch, "reqtime"), i), ws, "view")
-    views = view_log.read().select("user_id", "w_ms", F.col("msg_offset").alias("log_offset"))
-    return click_log.read().join(views, ["user_id", "w_ms"]).select(
-        F.timestamp_millis("w_ms").alias("window_start"), "user_id", "ad_id", F.col("msg_offset").alias("click_offset"),
-        "log_offset")
+    clicks = window_rows(clicks.dropDuplicates(["msg_offset"]), "event_ms").withColumnRenamed(
+        "msg_offset", "click_offset")
+    views = window_rows(user_logs(logs.dropDuplicates(["msg_offset"])), "reqtime").select(
+        "user_id", "w_ms", F.col("msg_offset").alias("log_offset"))
+    pairs = clicks.join(views, ["user_id", "w_ms"]).withColumn("window_start", F.timestamp_millis("w_ms"))
+    log = BatchLog(spark, ws.sub("pairs"), PAIR_SCHEMA)
+    with state_on_disk(spark):
+        drain_with_batches(pairs, log.write, ws.sub("checkpoint"))
+    return log
 
 
 # ---------------------------------------------------------------------------
@@ -199,4 +203,4 @@ def stream_pv_uv_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_click_view_join_job(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     ws = Workspace(spark, "stream_click_view_join")
-    return run_click_view_join(spark, click_stream(spark, data_dir), page_log_stream(spark, data_dir), ws)
+    return run_click_view_join(spark, click_stream(spark, data_dir), page_log_stream(spark, data_dir), ws).read()

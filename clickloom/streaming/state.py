@@ -8,7 +8,8 @@ same input, and no batch ever overwrites the data it reads.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickloom.session import Workspace
 
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -148,48 +150,39 @@ class BatchLog:
             *self.schema.fieldNames())
 
 
-class SeenOffsets:
-    """Offsets of all messages handled so far, stored by batch and offset range.
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their state in RocksDB: on the executors' disks, with changes saved per batch.
 
-    A batch is compared only with the ranges that it touches, and only with earlier batches, so a message that is
-    delivered again is dropped however late it comes, and a retried batch gets the same rows again.
+    The state may thus outgrow the executors' memory.  A stream that goes on from a checkpoint keeps the store that it
+    was started with.
     """
-
-    def __init__(self, spark: SparkSession, path: str, span: int = 10_000_000):
-        self.spark, self.path, self.span = spark, path.rstrip("/"), span
-
-    def fresh(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """The batch's messages that no earlier batch had, each offset once; persisted until the caller releases them."""
-        batch = batch.dropDuplicates(["msg_offset"]).withColumn(
-            "offset_range", F.floor(F.col("msg_offset") / self.span)).persist()
-        fs, hpath, _ = _fs(self.spark, self.path)
-        new = batch
-        if fs.exists(hpath):
-            schema = "msg_offset bigint, offset_range bigint, batch bigint"
-            seen = self.spark.read.schema(schema).option("basePath", self.path).parquet(self.path) \
-                .where((F.col("batch") < batch_id) & F.col("offset_range").isin(touched_parts(batch, "offset_range")))
-            new = batch.join(seen.select("msg_offset"), "msg_offset", "left_anti").persist()
-        new.select("msg_offset", "offset_range").write.mode("overwrite").partitionBy("offset_range") \
-            .parquet(f"{self.path}/batch={batch_id}")
-        if new is not batch:
-            batch.unpersist()
-        return new
+    key, name = "spark.sql.streaming.stateStore.providerClass", "RocksDBStateStoreProvider"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, f"org.apache.spark.sql.execution.streaming.state.{name}")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
 
 
 def drain_fresh(messages: DataFrame, fn: Callable[[DataFrame, int], None], ws: Workspace,
                 name: str = "messages") -> StreamingQuery:
     """Run ``fn(batch_df, batch_id)`` on the messages of every micro-batch that were not handled before.
 
+    Spark's state store remembers every offset, so a message that is delivered again is dropped however late it comes.
     ``name`` tells several streams of one workspace apart.
     """
-    seen = SeenOffsets(messages.sparkSession, ws.sub(f"{name}_seen"))
-
     def apply(batch: DataFrame, batch_id: int) -> None:
-        fresh = seen.fresh(batch, batch_id)
-        fn(fresh.drop("offset_range"), batch_id)
+        fresh = batch.persist()
+        fn(fresh, batch_id)
         fresh.unpersist()
 
-    return drain_with_batches(messages, apply, ws.sub(f"{name}_checkpoint"))
+    with state_on_disk(messages.sparkSession):
+        return drain_with_batches(messages.dropDuplicates(["msg_offset"]), apply, ws.sub(f"{name}_checkpoint"))
 
 
 def run_until_drained(query: StreamingQuery) -> StreamingQuery:

@@ -14,6 +14,7 @@ from clickloom.operators.sequences import prefix_max_before
 from clickloom.session import Workspace, use_utc
 from clickloom.sources.tables import read_table_stream
 from clickloom.streaming.ads import run_updates
+from clickloom.streaming.panes import sum_panes
 from clickloom.streaming.state import (BatchLog, PartitionedVersionedTable, VersionedTable, drain_with_batches,
                                       key_bucket, touched_parts)
 
@@ -21,13 +22,21 @@ HOP_SCHEMA = T.StructType([T.StructField("browser", T.StringType()), T.StructFie
                            T.StructField("window_end", T.TimestampType()), T.StructField("views", T.LongType())])
 
 
-def hop_view_counts(visits: DataFrame, time_col: str, size: str = "10 seconds", slide: str = "1 second") -> DataFrame:
-    """Non-NULL page views per (browser, sliding window) of ``time_col``; every row counts, however late."""
-    return visits.groupBy("browser", F.window(time_col, size, slide).alias("w")).agg(
+def pane_view_counts(visits: DataFrame, time_col: str, slide_seconds: int = 1) -> DataFrame:
+    """Non-NULL page views per (browser, pane) of ``time_col``; every row counts, however late."""
+    return visits.groupBy("browser", F.window(time_col, f"{slide_seconds} seconds").alias("w")).agg(
         F.count("page_url").alias("views")).select(
         "browser", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "views")
 
 
+def run_hop_view_counts(spark: SparkSession, visits_stream: DataFrame, time_col: str, ws: Workspace,
+                        size_seconds: int = 10, slide_seconds: int = 1) -> DataFrame:
+    """Non-NULL page views per (browser, sliding window); the stream's state has one row for each browser and pane."""
+    panes = run_updates(spark, pane_view_counts(visits_stream, time_col, slide_seconds), ["browser", "window_start"],
+                        ws, HOP_SCHEMA)
+    return sum_panes(panes, ["browser"], ["views"], size_seconds, slide_seconds).select(*HOP_SCHEMA.fieldNames())
+
+
 # ---------------------------------------------------------------------------
 # Per-row watermark: late rows dropped exactly as an in-order, row-at-a-time engine would
 # ---------------------------------------------------------------------------
@@ -139,14 +148,12 @@ def _visits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_browser_hop_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = Workspace(spark, "stream_browser_hop_counts")
-    return run_updates(spark, hop_view_counts(_visits(spark, data_dir), "open_time"), ["browser", "window_start"],
-                       ws, HOP_SCHEMA)
+    return run_hop_view_counts(spark, _visits(spark, data_dir), "open_time", ws)
 
 
 def stream_browser_hop_proctime_job(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = Workspace(spark, "stream_browser_hop_proctime")
-    return run_updates(spark, hop_view_counts(_visits(spark, data_dir), "received_at"), ["browser", "window_start"],
-                       ws, HOP_SCHEMA)
+    return run_hop_view_counts(spark, _visits(spark, data_dir), "received_at", ws)
 
 
 def stream_late_visits_job(spark: SparkSession, data_dir: str, delay_seconds: int = 2,

@@ -12,11 +12,13 @@ import pytest
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from clickloom.plans import job_sql
 from clickloom.session import Workspace
 from clickloom.sources.tables import SCHEMAS, read_stream_folder, read_table, table_path
 from clickloom.streaming import ads as stream_ads
 from clickloom.streaming import pagelog, txns
 from clickloom.streaming import visits as stream_visits
+from clickloom.streaming.panes import sum_panes
 from clickloom.streaming.state import VersionedTable
 from tests.oracle import assert_same_rows, data_dir, duckdb_rows
 
@@ -161,7 +163,6 @@ def test_late_visits_same_over_many_batches(spark):
                                                F.unix_micros("received_at"), "open_time", F.col("window_end"), 2,
                                                schema)
     result = kept.read().groupBy("browser", "window_start", "window_end").agg(F.count(F.lit(1)).alias("visits"))
-    from clickloom.plans import job_sql
     assert_same_rows(result, job_sql("stream_late_visits"), folder)
     total = duckdb_rows("SELECT count(*) FROM web_visits", folder)[0][0]
     assert kept.read().count() + stream_visits.dropped_rows(state).first()[0] == total
@@ -173,7 +174,6 @@ def test_pv_uv_same_over_many_batches(spark):
     stream = pagelog.parse_page_log(read_stream_folder(spark, staged, SCHEMAS["page_log_messages"], 1)).where(
         "is_valid").withWatermark("published_at", "10 minutes").dropDuplicates(["msg_offset", "published_at"])
     result, _ = pagelog.run_pv_uv(spark, stream, Workspace(spark, "test_pvuv"))
-    from clickloom.plans import job_sql
     assert_same_rows(result, job_sql("stream_pv_uv"), folder)
 
 
@@ -188,7 +188,6 @@ def test_resumable_ingest_loses_and_repeats_nothing(spark):
     pq.write_table(pa.Table.from_pylist(rows[:half], schema=CLICK_SCHEMA), later)
     table, quarantine = stream_ads.run_ingest(spark, read_stream_folder(spark, staged, SCHEMAS["ad_click_messages"]),
                                               ws)
-    from clickloom.plans import job_sql
     assert_same_rows(table.read(), job_sql("stream_resumable_ingest"), folder)
     offsets = table.read().select("msg_offset").unionByName(quarantine.read().select("msg_offset"))
     assert offsets.count() == offsets.distinct().count() == len({r["msg_offset"] for r in rows})
@@ -264,7 +263,6 @@ def test_latest_docs_same_over_many_batches(spark):
     stream = pagelog.parse_page_log(read_stream_folder(spark, staged, SCHEMAS["page_log_messages"], 1)).where(
         "is_valid")
     result = pagelog.run_latest_docs(spark, stream, Workspace(spark, "test_docs"))
-    from clickloom.plans import job_sql
     assert_same_rows(result, job_sql("stream_latest_user_doc"), folder)
 
 
@@ -273,7 +271,6 @@ def test_page_log_table_keeps_delayed_messages(spark):
     staged = stage_table(folder, "page_log_messages", "published_at", 3, delayed=True)
     stream = pagelog.parse_page_log(read_stream_folder(spark, staged, SCHEMAS["page_log_messages"], 1))
     table, _ = pagelog.run_page_log_table(spark, stream, Workspace(spark, "test_log_table"))
-    from clickloom.plans import job_sql
     assert_same_rows(table.read(), job_sql("stream_page_log_table"), folder)
 
 
@@ -319,18 +316,36 @@ def test_top2_changes_equal_direct_statement(spark):
     assert got == top2_by_hand(batches)
 
 
-@pytest.mark.parametrize("name,size,slide", [
-    ("stream_ad_tumbling_counts", "6 seconds", None),
-    ("stream_ad_sliding_counts", "9 seconds", "3 seconds"),
-])
-def test_windowed_counts_same_over_many_batches(spark, name, size, slide):
-    folder = data_dir("sf0.001")
-    staged = stage_table(folder, "ad_click_messages", "published_at", 4, delayed=True)
-    stream = stream_ads.parse_click_stream(read_stream_folder(spark, staged, SCHEMAS["ad_click_messages"], 1))
-    result = stream_ads.run_counts(spark, stream, lambda rows: stream_ads.windowed_ad_counts(rows, size, slide),
-                                   Workspace(spark, f"test_{name}"), stream_ads.WINDOW_COUNT_SCHEMA)
-    from clickloom.plans import job_sql
-    assert_same_rows(result, job_sql(name), folder)
+def clicks_in_batches(spark):
+    """The clicks of the small table over several micro-batches, the oldest ones delivered last."""
+    staged = stage_table(data_dir("sf0.001"), "ad_click_messages", "published_at", 4, delayed=True)
+    return stream_ads.parse_click_stream(read_stream_folder(spark, staged, SCHEMAS["ad_click_messages"], 1))
+
+
+def test_tumbling_counts_same_over_many_batches(spark):
+    result = stream_ads.run_counts(spark, clicks_in_batches(spark),
+                                   lambda rows: stream_ads.windowed_ad_counts(rows, "6 seconds"),
+                                   Workspace(spark, "test_tumbling"), stream_ads.WINDOW_COUNT_SCHEMA)
+    assert_same_rows(result, job_sql("stream_ad_tumbling_counts"), data_dir("sf0.001"))
+
+
+def test_sliding_counts_same_over_many_batches(spark):
+    result = stream_ads.run_sliding_ad_counts(spark, clicks_in_batches(spark), Workspace(spark, "test_sliding"))
+    assert_same_rows(result, job_sql("stream_ad_sliding_counts"), data_dir("sf0.001"))
+
+
+@pytest.mark.parametrize("size,slide", [(10, 1), (9, 3), (6, 6)])
+def test_windows_from_panes_equal_windows_from_rows(spark, size, slide):
+    rng = random.Random(size)
+    rows = [(rng.choice(["a", "b", None]), EPOCH_2024 + rng.randrange(90), rng.choice([1, 1, 0])) for _ in range(200)]
+    table = spark.createDataFrame(rows, "k string, t long, n long").withColumn("ts", F.timestamp_seconds("t"))
+    panes = table.groupBy("k", F.window("ts", f"{slide} seconds").start.alias("window_start")).agg(F.sum("n").alias("n"))
+    direct = table.groupBy(F.window("ts", f"{size} seconds", f"{slide} seconds").alias("w"), "k").agg(F.sum("n").alias("n"))
+    expected = sorted(map(str, direct.select("w.start", "w.end", "k", "n").collect()))
+    got = sum_panes(panes, ["k"], ["n"], size, slide).toDF("start", "end", "k", "n")
+    assert sorted(map(str, got.collect())) == expected
+    with pytest.raises(ValueError):
+        sum_panes(panes, ["k"], ["n"], 10, 3)
 
 
 def test_running_counts_same_over_many_batches(spark):
@@ -339,7 +354,6 @@ def test_running_counts_same_over_many_batches(spark):
     stream = stream_ads.parse_click_stream(read_stream_folder(spark, staged, SCHEMAS["ad_click_messages"], 1))
     result = stream_ads.run_counts(spark, stream, stream_ads.ad_counts, Workspace(spark, "test_running"),
                                    stream_ads.AD_COUNT_SCHEMA)
-    from clickloom.plans import job_sql
     assert_same_rows(result, job_sql("stream_running_ad_counts"), folder)
 
 
@@ -348,7 +362,6 @@ def test_region_counts_add_up_over_many_batches(spark):
     staged = stage_table(folder, "ad_click_messages", "published_at", 4, delayed=True)
     stream = stream_ads.parse_click_stream(read_stream_folder(spark, staged, SCHEMAS["ad_click_messages"], 1))
     table = stream_ads.run_region_counts(spark, stream, Workspace(spark, "test_region"))
-    from clickloom.plans import job_sql
     assert_same_rows(table.read(), job_sql("stream_ad_region_counts"), folder)
 
 
@@ -372,19 +385,24 @@ def test_click_view_join_pairs_across_batches(spark):
     clicks_stream = stream_ads.parse_click_stream(read_stream_folder(spark, clicks_dir, SCHEMAS["ad_click_messages"], 1))
     logs_stream = pagelog.parse_page_log(read_stream_folder(spark, logs_dir, SCHEMAS["page_log_messages"], 1)).where(
         "is_valid")
-    out = pagelog.run_click_view_join(spark, clicks_stream, logs_stream, Workspace(spark, "test_pairs"))
+    ws = Workspace(spark, "test_pairs")
+    out = pagelog.run_click_view_join(spark, clicks_stream, logs_stream, ws).read()
     got = sorted((r["user_id"], r["ad_id"], r["click_offset"], r["log_offset"]) for r in out.collect())
     assert got == [(7, 11, 0, 1), (7, 12, 1, 1)]
+    # After a restart, a repeated click makes no new pair and a delayed one meets the stored messages.
+    more = dict(click_rows[0], msg_offset=9, value=click_rows[0]["value"].replace(" 11", " 13"))
+    pq.write_table(pa.Table.from_pylist([click_rows[0], more], schema=CLICK_SCHEMA), f"{clicks_dir}/later.parquet")
+    out = pagelog.run_click_view_join(spark, clicks_stream, logs_stream, ws).read()
+    got = sorted((r["ad_id"], r["click_offset"], r["log_offset"]) for r in out.collect())
+    assert got == [(11, 0, 1), (12, 1, 1), (13, 9, 1)]
+    batches = spark.read.parquet(ws.sub("pairs")).select("batch").distinct().count()
+    assert batches >= 2
 
 
 def test_click_trend_same_over_many_batches(spark):
     folder = data_dir("sf0.001")
-    staged = stage_table(folder, "ad_click_messages", "published_at", 4, delayed=True)
-    stream = stream_ads.parse_click_stream(read_stream_folder(spark, staged, SCHEMAS["ad_click_messages"], 1))
-    rows = stream_ads.run_counts(spark, stream, stream_ads.trend_counts, Workspace(spark, "test_trend"),
-                                 stream_ads.TREND_SCHEMA)
+    rows = stream_ads.run_trend_counts(spark, clicks_in_batches(spark), Workspace(spark, "test_trend"))
     result = rows.select("window_end", "bucket_start", F.date_format("bucket_start", "mm:ss").alias("xtime"), "clicks")
-    from clickloom.plans import job_sql
     assert_same_rows(result, job_sql("stream_click_trend"), folder)
     series = {r["window_end"]: r["series"] for r in stream_ads.trend_json(rows).collect()}
     assert series and all(text.startswith('[{"xtime":') and '"yval":' in text for text in series.values())
