@@ -406,3 +406,37 @@ def test_click_trend_same_over_many_batches(spark):
     assert_same_rows(result, job_sql("stream_click_trend"), folder)
     series = {r["window_end"]: r["series"] for r in stream_ads.trend_json(rows).collect()}
     assert series and all(text.startswith('[{"xtime":') and '"yval":' in text for text in series.values())
+
+
+TXN_SCHEMA = pa.schema([("txn_id", pa.int64()), ("account_id", pa.int64()), ("txn_ts", pa.timestamp("us", tz="UTC")),
+                        ("amount", pa.float64())])
+
+
+def txn(txn_id, second, amount, account=7):
+    """A made-up card transaction."""
+    return {"txn_id": txn_id, "account_id": account, "txn_ts": pa.scalar((EPOCH_2024 + second) * 10**6, pa.timestamp(
+        "us", tz="UTC")).as_py(), "amount": amount}
+
+
+def test_probe_alerts_over_batches_and_a_restart(spark):
+    # The tiny charge of one hour and the large one of the next arrive in different batches.
+    folder = stage([[txn(1, 3590, 0.5), txn(3, 100, 0.5)], [txn(2, 3610, 900.0), txn(4, 130, 600.0)]], TXN_SCHEMA)
+    ws = Workspace(spark, "test_probes")
+
+    def run():
+        stream = read_stream_folder(spark, folder, SCHEMAS["account_txns"], 1)
+        return sorted(tuple(r) for r in txns.write_probe_alerts(spark, stream, ws).collect())
+
+    assert run() == [(7, 2, 1), (7, 4, 3)]
+    # A delayed transaction of unknown amount stands between the second pair; a new pair begins before the restart.
+    more = [txn(5, 110, None), txn(6, 3655, 700.0), txn(7, 3611, 0.2), txn(2, 3610, 900.0)]
+    pq.write_table(pa.Table.from_pylist(more, schema=TXN_SCHEMA), f"{folder}/later.parquet")
+    assert run() == [(7, 2, 1), (7, 6, 7)]
+
+
+def test_probe_alerts_equal_sql_in_any_order(spark):
+    folder = data_dir("sf0.001")
+    staged = stage_table(folder, "account_txns", "amount", 3)
+    stream = read_stream_folder(spark, staged, SCHEMAS["account_txns"], 1)
+    result = txns.write_probe_alerts(spark, stream, Workspace(spark, "test_probe_order"))
+    assert_same_rows(result, job_sql("stream_probe_alerts"), folder)
