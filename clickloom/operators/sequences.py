@@ -74,3 +74,24 @@ def prefix_max_before(df: DataFrame, order_col: Column, value_col: str, coarse_k
     marked = (local.join(F.broadcast(earlier.select("_bucket", "_ranges_before")), "_bucket")
                    .select("_ord", F.greatest("_local_before", "_ranges_before").alias(out_col)))
     return keyed.join(marked, "_ord").drop("_ord")
+
+
+def last_known(df: DataFrame, sequence_col: str, order_cols: Sequence[Column], value_col: str, bucket: Column,
+               out_col: str = "last_known") -> DataFrame:
+    """Each row with the last non-NULL ``value_col`` of its sequence, its own included.
+
+    As in ``consecutive_pairs``, ``bucket`` must be non-decreasing along ``order_cols`` and cuts long sequences.  A
+    bucket's rows carry values forward among themselves; before its first value they take the last one of an earlier
+    bucket, from a table with one row per sequence and bucket.
+    """
+    keyed = df.withColumns({"_bucket": bucket, "_ord": F.struct(*order_cols)})
+    within = Window.partitionBy(sequence_col, "_bucket").orderBy("_ord").rowsBetween(Window.unboundedPreceding, 0)
+    value = F.col(value_col)
+    ends = keyed.groupBy(sequence_col, "_bucket").agg(
+        F.max_by(value, F.when(value.isNotNull(), F.col("_ord"))).alias("_end"))
+    earlier = Window.partitionBy(sequence_col).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = ends.select(F.col(sequence_col).alias("_sequence"), F.col("_bucket").alias("_of"),
+                          F.last("_end", ignorenulls=True).over(earlier).alias("_carried"))
+    found = keyed.withColumn("_own", F.last(value, ignorenulls=True).over(within))
+    same = F.col(sequence_col).eqNullSafe(F.col("_sequence")) & (F.col("_bucket") == F.col("_of"))
+    return found.join(carried, same).withColumn(out_col, F.coalesce("_own", "_carried")).select(*df.columns, out_col)
