@@ -302,7 +302,7 @@ def ingest_user_actions(spark: SparkSession, actions: DataFrame, typed_path: str
     the two outputs.
     """
     use_utc(spark)
-    typed_actions(actions).write.partitionBy("action_date").parquet(typed_path)
+    typed_actions(actions).hint("rebalance", "action_date").write.partitionBy("action_date").parquet(typed_path)
     quarantined_actions(actions).write.parquet(quarantine_path)
     stored = spark.read.schema(TYPED_ACTIONS_SCHEMA).parquet(typed_path)
     return stored.select(*TYPED_ACTIONS_SCHEMA.fieldNames())

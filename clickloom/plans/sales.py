@@ -134,12 +134,15 @@ def unpaid_cart_lines(cart: DataFrame, pay: DataFrame) -> DataFrame:
 
 def order_range_payment_join(pay: DataFrame, cart: DataFrame, low: str = "odid-9999000",
                              high: str = "odid-9999999") -> DataFrame:
-    """Payments of an order-id range (text order) right-joined to every cart line on orderid."""
+    """Payments of an order-id range (text order) right-joined to every cart line on orderid.
+
+    The range is broadcast if it is small, so the cart is not shuffled for it.
+    """
     p = pay.where(F.col("orderid").between(low, high)).select(
         "orderid", "paymoney", F.col("createtime").alias("pay_createtime"), F.col("dt").alias("pay_dt"),
         F.col("dn").alias("pay_dn"))
     c = cart.select("orderid", "courseid", "sellmoney", F.col("dt").alias("cart_dt"), F.col("dn").alias("cart_dn"))
-    return p.join(c, "orderid", "right").select("orderid", "courseid", "sellmoney", "cart_dt", "cart_dn",
+    return bounded_broadcast(p).join(c, "orderid", "right").select("orderid", "courseid", "sellmoney", "cart_dt", "cart_dn",
                                                 "paymoney", "pay_createtime", "pay_dt", "pay_dn")
 
 
@@ -253,14 +256,22 @@ def partition_counts(spark: SparkSession, tables: dict[str, str]) -> DataFrame:
 
 
 def save_partitioned(df: DataFrame, table: str, compression: str = "zstd") -> None:
-    """Replace ``table`` with ``df`` as compressed Parquet partitioned by (dt, dn)."""
-    df.write.mode("overwrite").format("parquet").option("compression", compression) \
+    """Replace ``table`` with ``df`` as compressed Parquet partitioned by (dt, dn).
+
+    Rows are first brought together by partition, in shares of about the advisory size of adaptive execution.  The
+    number of files thus follows the amount of data and not the number of tasks.
+    """
+    df.hint("rebalance", "dt", "dn").write.mode("overwrite").format("parquet").option("compression", compression) \
         .partitionBy("dt", "dn").saveAsTable(table)
 
 
 def save_bucketed(df: DataFrame, table: str, buckets: int = 5, key: str = "orderid") -> None:
-    """Replace ``table`` with ``df`` partitioned by (dt, dn), in ``buckets`` buckets hashed and sorted on ``key``."""
-    df.write.mode("overwrite").format("parquet").partitionBy("dt", "dn") \
+    """Replace ``table`` with ``df`` partitioned by (dt, dn), in ``buckets`` buckets hashed and sorted on ``key``.
+
+    As in ``save_partitioned``, the number of files does not grow with the number of tasks.
+    """
+    bucket = F.pmod(F.hash(key), F.lit(buckets))
+    df.withColumn("_bucket", bucket).hint("rebalance", "dt", "dn", "_bucket").drop("_bucket").write.mode("overwrite").format("parquet").partitionBy("dt", "dn") \
         .bucketBy(buckets, key).sortBy(key).saveAsTable(table)
 
 

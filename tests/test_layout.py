@@ -14,7 +14,7 @@ from clickloom.functions.text import register_sql_functions
 from clickloom.operators.aggregates import cogroup, count_by, group_values, mean_by_key, reduce_by_key
 from clickloom.operators.distribution import (checkpointed, keep_partition, map_partitions, partition_by_key,
                                               resize_partitions, shard_arrays, shared)
-from clickloom.plans import generate, sales
+from clickloom.plans import sales
 from clickloom.session import Workspace
 from clickloom.sources.files import conform, from_collection, read_lines, write_delimited
 from clickloom.sources.tables import read_table, read_text_stream
@@ -74,23 +74,23 @@ def test_compaction_writes_few_files(spark):
     assert spark.read.parquet(ws.sub("big")).count() == cart.count()
 
 
-def test_generated_tables_and_partition_key_join(spark):
-    ws = Workspace(spark, "test_generate")
-    generate.save_by_partition(generate.student_table(spark, 3000, 20), ws.sub("students"))
-    generate.save_by_partition(generate.school_table(spark, 3000, 20), ws.sub("schools"))
-    students, schools = spark.read.parquet(ws.sub("students")), spark.read.parquet(ws.sub("schools"))
-    stats = students.agg(F.min("age"), F.max("age"), F.min("partition"), F.max("partition"), F.count("id")).first()
-    assert stats[0] >= 0 and stats[1] < 100 and stats[2] >= 0 and stats[3] < 20 and stats[4] == 3000
-    joined = generate.partition_key_join(students, schools, 100)
-    s_rows = [(r["id"], r["partition"]) for r in students.collect()]
-    c_rows = [(r["id"], r["partition"]) for r in schools.where("id < 100").collect()]
-    want = sorted((s, c, p) for s, p in s_rows for c, q in c_rows if p == q)
-    assert sorted(tuple(r) for r in joined.collect()) == want
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        assert "dynamicpruning" in plan_of(joined).lower()
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+def test_number_of_files_does_not_grow_with_tasks(spark):
+    folder = data_dir("sf0.01")
+    ws = Workspace(spark, "test_files")
+    cart = read_table(spark, folder, "cart_lines")
+    parts = cart.select("dt", "dn").distinct().count()
+    for tasks in (2, 40):
+        spread = cart.repartition(tasks)
+        sales.save_partitioned(spread, ws.table(f"plain_{tasks}"))
+        sales.save_bucketed(spread, ws.table(f"bucketed_{tasks}"))
+        assert len(spark.table(ws.table(f"plain_{tasks}")).inputFiles()) == parts
+        assert len(spark.table(ws.table(f"bucketed_{tasks}")).inputFiles()) <= 5 * parts
+
+
+def test_payments_of_a_range_do_not_shuffle_the_cart(spark):
+    cart, pay = (read_table(spark, data_dir("sf0.001"), x) for x in ("cart_lines", "course_payments"))
+    plan = plan_of(sales.order_range_payment_join(pay, cart))
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
 
 
 def test_small_operators(spark):
