@@ -21,8 +21,8 @@ from clickloom.operators.distribution import checkpointed
 
 #: Most texts of each label that the word weights are fitted on.
 LABELLED_TEXTS = 10_000
-#: Distinct words that each further text may bring; a link with the label must be too strong to be chance among them.
-NEW_WORDS = 1_000
+#: A word's weight is its log ratio less so many standard errors, so a word seen in few texts needs others beside it.
+MARGIN = 2.0
 #: Least word hashes that near copies of a text must share; with few of them, unrelated long texts do too.
 FAMILY_HASHES = 8
 #: Originals of the characters used in disguises.
@@ -183,7 +183,7 @@ def learn_toxic_words(docs: DataFrame, labels: DataFrame, model: np.ndarray, mos
 
     The fit is bounded: of each label in ``labels(doc_id, toxic)`` the ``most`` documents whose ids have the smallest
     hashes.  Near copies of a text, which share the least of each of ``FAMILY_HASHES`` hashes of their words, count
-    once.
+    once.  All words of these texts are judged, so the number of weights is bounded with the texts.
     """
     total = {row[0]: row[1] for row in labels.where("toxic is not null").groupBy("toxic").count().collect()}
     if len(total) < 2:
@@ -201,13 +201,15 @@ def learn_toxic_words(docs: DataFrame, labels: DataFrame, model: np.ndarray, mos
     words = lists.select("toxic", F.explode("words").alias("word")) \
         .groupBy("word").agg(F.sum("toxic").alias("bad"), F.count("*").alias("n")) \
         .where((F.col("bad") >= 3) & (F.col("bad") * (1 - share) > 4 * share * (F.col("n") - F.col("bad"))))
-    rows = words.orderBy(F.desc("bad"), "word").limit(20_000).collect()
     found = {}
-    for row in rows:
+    for row in words.collect():
         n, hits = row.n, row.bad
         chance = hits * np.log(hits / n / share) + ((n - hits) * np.log((n - hits) / n / (1 - share)) if n > hits else 0)
-        if chance > np.log(NEW_WORDS * (bad + good)):
-            found[row.word] = float(np.log((hits + 0.5) / (bad + 1)) - np.log((n - hits + 0.5) / (good + 1)))
+        if chance > np.log(bad + good):
+            ratio = np.log((hits + 0.5) / (bad + 1)) - np.log((n - hits + 0.5) / (good + 1))
+            weight = float(ratio - MARGIN * np.sqrt(1 / (hits + 0.5) + 1 / (n - hits + 0.5)))
+            if weight > 0:
+                found[row.word] = weight
     return {"base": float(np.log(total[1] / total[0])), "words": found}
 
 
