@@ -18,6 +18,7 @@ from clickloom.llm.packing import pack_documents, piece_table
 from clickloom.llm.repeated_passages import remove_repeated_passages
 from clickloom.llm.toxicity import scored_documents
 from clickloom.operators.distribution import checkpointed
+from clickloom.operators.joins import bounded_broadcast
 from clickloom.session import Workspace
 
 
@@ -29,7 +30,7 @@ def with_ids(docs: DataFrame) -> DataFrame:
 
 def one_row_per_id(docs: DataFrame) -> DataFrame:
     """One row of each id, the one with the least text; only rows whose id is repeated are shuffled by it."""
-    repeated = checkpointed(docs.groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    repeated = bounded_broadcast(checkpointed(docs.groupBy("doc_id").count().where("count > 1").select("doc_id")))
     order = Window.partitionBy("doc_id").orderBy("text", F.xxhash64(*[c for c in docs.columns if c != "text"]))
     kept = docs.join(repeated, "doc_id", "left_semi").withColumn("_rank", F.row_number().over(order)) \
         .where("_rank = 1").select(docs.columns)
