@@ -1,8 +1,8 @@
 """Benchmark passages inside documents, by SimHash fingerprints of item-sized windows.
 
 A document window as long as a benchmark item gets a SimHash fingerprint of its word shingles.  A multi-index of the
-items' fingerprints finds every item within the Hamming radius: two fingerprints that differ in at most r of 64 bits
-agree in at least one of r + 1 blocks.  Weighted shingle similarity then confirms each candidate in full.
+items' fingerprints finds every item within the Hamming radius: two fingerprints that differ in few bits differ in very
+few bits of at least one block.  Weighted shingle similarity then confirms each candidate in full.
 """
 
 from __future__ import annotations
@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from clickloom.llm.words import LOWER, find_words, slices, windows
 
-#: Texts of similarity 0.8 differ in about 10 of 64 bits, with a standard deviation of 3.
-RADIUS = 24
+#: Texts of similarity 0.8 differ in about 10 of 64 bits, with a standard deviation of 3; unrelated ones in 32.
+RADIUS = 19
 #: Items are sent to the tasks in blocks of about so many bytes of text.
 BLOCK_BYTES = 8_000_000
 _BITS = np.arange(64, dtype=np.uint64)
@@ -34,21 +34,32 @@ def sim_hashes(shingles: np.ndarray, size: int) -> np.ndarray:
 
 
 class HammingIndex:
-    """Finds all fingerprints within ``radius`` bits of a given one."""
+    """Finds all fingerprints within ``radius`` bits of a given one.
+
+    The 64 bits form four blocks of 16.  Fingerprints that differ in ``radius`` bits or fewer differ in at most a quarter
+    of that in one block, so only those near in a block are compared in full.  A block has at most 65,536 different
+    values, however many fingerprints there are; they are compared in one vectorised step.
+    """
 
     def __init__(self, fingerprints: list[int], radius: int = RADIUS):
-        edges = [64 * i // (radius + 1) for i in range(radius + 2)]
-        self.blocks = [(lo, (1 << hi - lo) - 1) for lo, hi in zip(edges, edges[1:], strict=False)]
-        self.fingerprints, self.radius = fingerprints, radius
-        self.tables = [defaultdict(set) for _ in self.blocks]
-        for i, fingerprint in enumerate(fingerprints):
-            for (lo, mask), table in zip(self.blocks, self.tables, strict=True):
-                table[fingerprint >> lo & mask].add(i)
+        self.fingerprints, self.radius = np.asarray(fingerprints, np.uint64), radius
+        self.blocks = []
+        for block in self.fingerprints.view(np.uint16).reshape(-1, 4).T:
+            values, counts = np.unique(block, return_counts=True)
+            self.blocks.append((values, np.argsort(block, kind="stable"), np.cumsum(counts) - counts, counts))
+
+    def candidates(self, fingerprint: int) -> np.ndarray:
+        """Places of the fingerprints that are near the given one in at least one block."""
+        found = []
+        for part, (values, order, first, counts) in zip(np.array([fingerprint], np.uint64).view(np.uint16), self.blocks,
+                                                        strict=True):
+            near = np.flatnonzero(np.bitwise_count(values ^ part) <= self.radius // 4)
+            found += [order[first[i]:first[i] + counts[i]] for i in near]
+        return np.unique(np.concatenate(found)) if found else np.zeros(0, np.int64)
 
     def near(self, fingerprint: int) -> list[int]:
-        found = set().union(*(table.get(fingerprint >> lo & mask, ())
-                              for (lo, mask), table in zip(self.blocks, self.tables, strict=True)))
-        return [i for i in found if (self.fingerprints[i] ^ fingerprint).bit_count() <= self.radius]
+        found = self.candidates(fingerprint)
+        return found[np.bitwise_count(self.fingerprints[found] ^ np.uint64(fingerprint)) <= self.radius].tolist()
 
 
 def weighted_similarity(a: Counter, b: Counter) -> float:

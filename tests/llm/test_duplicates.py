@@ -2,12 +2,13 @@
 
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from clickloom.llm.benchmark_leaks import HammingIndex, benchmark_leaks
+from clickloom.llm.benchmark_leaks import RADIUS, HammingIndex, benchmark_leaks, sim_hashes, weighted_similarity
 from clickloom.llm.components import components
 from clickloom.llm.near_duplicates import _signer, near_duplicates, parities, super_min_hash
 from clickloom.llm.repeated_passages import remove_repeated_passages
@@ -117,12 +118,27 @@ def test_benchmark_items_are_found_in_longer_texts(spark):
     assert got == {(10, 0): (1.0, 9), (11, 0): (0.88, 0), (13, 1): (1.0, 1)}
 
 
-def test_hamming_index_finds_all_within_radius():
-    prints = [int(x) for x in mix(np.arange(1, 300, dtype=np.uint64))]
-    index = HammingIndex(prints, 20)
-    for wanted in prints[:20]:
-        wanted ^= 0b1011 << 7
-        assert sorted(index.near(wanted)) == [i for i, x in enumerate(prints) if (x ^ wanted).bit_count() <= 20]
+def test_hamming_index_finds_all_within_radius_and_tries_few():
+    prints = [int(x) for x in mix(np.arange(1, 3000, dtype=np.uint64))]
+    index, tried = HammingIndex(prints), 0
+    for i, wanted in enumerate(prints[:200]):
+        for bit in range(i % 25):
+            wanted ^= 1 << (bit * 7 + i) % 64
+        assert index.near(wanted) == [i for i, x in enumerate(prints) if (x ^ wanted).bit_count() <= RADIUS]
+        tried += len(index.candidates(wanted))
+    assert tried < 0.2 * 200 * len(prints)
+
+
+def test_windows_as_similar_as_the_threshold_are_within_the_radius():
+    rng, found, similar = np.random.default_rng(5), 0, 0
+    for size in np.repeat([12, 30, 80, 300], 250).tolist():
+        item = rng.integers(0, 1 << 63, size, dtype=np.uint64)
+        window = item.copy()
+        changed = size // 9
+        window[:changed] = rng.integers(0, 1 << 63, changed, dtype=np.uint64)
+        similar += weighted_similarity(Counter(item.tolist()), Counter(window.tolist())) >= 0.8
+        found += HammingIndex([int(sim_hashes(item, size)[0])]).near(int(sim_hashes(window, size)[0])) == [0]
+    assert similar == 1000 and found >= 995
 
 
 def test_no_documents(spark):
