@@ -24,43 +24,68 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(text, r"([<\[])\\" + _CONTROL, "$1"), r"\\\\", r"\\")
 
 
+def estimated_tokens(text: Column) -> Column:
+    """Tokens of a text, judged by its script: six Latin letters, three digits or letters of other alphabets, or any
+    other single character make up one token at most."""
+    return F.regexp_count(text, F.lit(r"\p{IsLatin}{1,6}|\p{Nd}{1,3}|[\p{IsCyrillic}\p{IsGreek}\p{IsArabic}\p{IsHebrew}]{1,3}|\S"))
+
+
 def chat_windows(turns: DataFrame, budget: int = 2048, history: int = 2) -> DataFrame:
-    """Format ``turns(conv_id, turn, role, text)`` as windows of about ``budget`` tokens.
+    """Format ``turns(conv_id, turn, role, text)`` as windows of at most ``budget`` tokens.
 
-    Returns ``(conv_id, part, formatted, context_turns, n_turns, loss_spans)``, one row for each window.  A turn is
-    written as ``<|role|>text<|end|>`` and a line break, with control marks inside the text escaped and the role
+    Returns ``(conv_id, part, formatted, context_turns, n_turns, tokens, loss_spans)``, one row for each window.  A turn
+    is written as ``<|role|>text<|end|>`` and a line break, with control marks inside the text escaped and the role
     URL-encoded.  The first ``context_turns`` turns of a window are repeated: the system turn that opens the
-    conversation, and up to ``history`` turns with at most a quarter of the budget.  ``n_turns`` new turns follow.
+    conversation, and up to ``history`` turns that fit into a quarter of the budget with it.  ``n_turns`` new turns follow.
     ``loss_spans`` holds start and length, in characters, of the texts of new assistant turns.
 
-    A new window begins where the tokens before a turn pass a multiple of a quarter of the budget, so windows stay
-    within the budget unless a single turn has more than a quarter of it; turns are never cut.  Tokens are words and
-    punctuation marks.  Turns are sorted by turn, role and text; repeated rows are turns of their own, and null roles
-    and texts count as empty.  Other columns are ignored.
+    The tokens before a turn, divided by a share of the budget, give its window.  The share leaves room for context and
+    for the last turn, which runs into the next share; where it does not fit, it gets a window of its own.  So ``tokens``, those of
+    repeated and new turns, exceed the budget only where one turn and the system turn do; turns are never cut.  Tokens
+    are estimated (``estimated_tokens``), with four more for each turn's marks.  Turns are sorted by turn, role and text;
+    repeated rows are turns of their own, and null roles and texts count as empty.  Rows without a ``conv_id`` are one
+    conversation.  Other columns are ignored.
     """
     quarter = budget // 4
-    in_order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
+    conversation = Window.partitionBy("conv_id")
+    in_order = conversation.orderBy("turn", "role", "text")
     turns = turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"),
                          F.coalesce("text", F.lit("")).alias("text"))
-    turns = turns.withColumn("tokens", F.regexp_count("text", F.lit(r"[\p{L}\p{N}]+|[^\s\p{L}\p{N}]")) + 1) \
+    turns = turns.withColumn("tokens", estimated_tokens(F.col("text")) + 4) \
         .withColumn("at", F.row_number().over(in_order)) \
         .withColumn("before", F.sum("tokens").over(in_order) - F.col("tokens")) \
-        .withColumn("part", F.floor(F.col("before") / quarter)) \
-        .withColumn("opens", (F.col("at") == 1) & (F.col("role") == "system"))
+        .withColumn("opens", (F.col("at") == 1) & (F.col("role") == "system")) \
+        .withColumn("system", F.first(F.when(F.col("opens"), F.col("tokens")).otherwise(0)).over(in_order))
+    turns = turns.withColumn("longest", F.max(F.when(~F.col("opens"), F.col("tokens")).otherwise(0)).over(conversation))
+    for_context = F.greatest("system", F.least(F.lit(quarter), F.col("system") + history * F.col("longest")))
+    share = F.greatest(budget - for_context - F.least(F.lit(budget // 8), "longest"), F.lit(1))
+    same_share = Window.partitionBy("conv_id", "share")
+    first, last = F.min("before").over(same_share), F.max("before").over(same_share)
+    end = F.max(F.col("before") + F.col("tokens")).over(same_share)
+    turns = turns.withColumn("share", F.floor(F.col("before") / share)) \
+        .withColumn("first", first).withColumn("last", last).withColumn("end", end)
+    context = F.when(F.col("first") > 0, F.col("system")).otherwise(0)
+    splits = (F.col("last") > F.greatest("first", "system")) & (context + F.col("end") - F.col("first") > budget)
+    alone = splits & (F.col("before") == F.col("last"))
+    turns = turns.withColumn("part", F.col("share") * 2 + alone.cast("int")) \
+        .withColumn("new_tokens", F.when(alone, F.col("tokens")).when(splits, F.col("last") - F.col("first"))
+                    .otherwise(F.col("end") - F.col("first")))
     header = F.concat(F.lit("<|"), F.url_encode("role"), F.lit("|>"))
     places = [F.struct("part", F.lit(False).alias("repeated"))]
     for ahead in range(1, history + 1):
         later = F.lead("part", ahead).over(in_order)
         previous = F.lead("part", ahead - 1).over(in_order) if ahead > 1 else F.col("part")
-        fits = F.lead("before", ahead).over(in_order) - F.col("before") <= quarter
+        repeated = F.lead("before", ahead).over(in_order) - F.col("before") + F.col("system")
+        fits = (repeated <= quarter) & (repeated + F.lead("new_tokens", ahead).over(in_order) <= budget)
         places.append(F.when((later != previous) & fits & ~F.col("opens"),
                              F.struct(later.alias("part"), F.lit(True).alias("repeated"))))
-    placed = turns.select("conv_id", "at", "role", "opens", "part", header.alias("header"), escape(F.col("text")).alias("body"),
+    placed = turns.select("conv_id", "at", "role", "opens", "tokens", header.alias("header"), escape(F.col("text")).alias("body"),
                           F.array_compact(F.array(*places)).alias("places"))
-    opening = placed.where("opens").select("conv_id", "at", "role", "header", "body")
-    later_parts = turns.where("part > 0").select("conv_id", "part").distinct()
-    rows = placed.select("conv_id", "at", "role", "header", "body", F.inline("places")).unionByName(
-        opening.join(later_parts, "conv_id").withColumn("repeated", F.lit(True)))
+    opening = placed.where("opens").select("conv_id", "at", "role", "tokens", "header", "body")
+    later_parts = turns.where("before > 0 and system > 0").select(F.col("conv_id").alias("conv"), "part").distinct() \
+        .where("part > 0")
+    rows = placed.select("conv_id", "at", "role", "tokens", "header", "body", F.inline("places")).unionByName(
+        opening.join(later_parts, F.col("conv_id").eqNullSafe(F.col("conv"))).drop("conv").withColumn("repeated", F.lit(True)))
 
     in_part = Window.partitionBy("conv_id", "part").orderBy("at")
     rows = rows.withColumn("line", F.concat("header", "body", F.lit(END)))
@@ -72,7 +97,7 @@ def chat_windows(turns: DataFrame, budget: int = 2048, history: int = 2) -> Data
     return rows.groupBy("conv_id", "part").agg(
         F.concat_ws("", F.transform(line, lambda x: x["line"])).alias("formatted"),
         F.count_if("repeated").alias("context_turns"), F.count_if(~F.col("repeated")).alias("n_turns"),
-        F.sort_array(F.collect_list("span")).alias("loss_spans"))
+        F.sum("tokens").alias("tokens"), F.sort_array(F.collect_list("span")).alias("loss_spans"))
 
 
 def read_back(windows: DataFrame) -> DataFrame:

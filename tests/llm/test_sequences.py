@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import random
 from collections import defaultdict
 
 import numpy as np
@@ -64,6 +65,25 @@ def test_windows_keep_every_turn_and_mask_repeats(spark):
     assert windows.where(F.length("formatted") > 600 * 8).count() == 0
 
 
+def test_windows_keep_the_budget_in_every_script(spark):
+    # Made-up turns: letters without spaces, digits, other alphabets, and turns that fill a window alone.
+    rng, texts = random.Random(2), ["漢字かな" * 30, "слово " * 40, "x1y2 " * 20, "3.14159" * 9, "short", "word " * 350, "ไทย" * 90]
+    rows = [(conv, i, "system" if i == 0 and conv != 2 else "assistant" if i % 2 else "user", rng.choice(texts))
+            for conv in (1, 2, None) for i in range(120)]
+    windows = chat_windows(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"), budget=400)
+    got = windows.collect()
+    assert max(w.tokens for w in got) <= 400 + 4 + max(len(x) for x in texts[:5]) and len(got) > 100
+    for w in got:
+        assert w.tokens <= 400 or w.n_turns == 1 and w.context_turns <= 1
+        if w.conv_id != 2 and w.part:
+            assert w.formatted.startswith("<|system|>")
+    assert sum(w.n_turns for w in got) == len(rows)
+    short = [(1, i, "user" if i % 2 else "assistant", "some short words") for i in range(2000)]
+    filled = [w.tokens for w in chat_windows(spark.createDataFrame(short, "conv_id long, turn long, role string, text string"),
+                                             budget=400).collect()]
+    assert sorted(filled)[1] > 0.8 * 400
+
+
 def test_no_conversations(spark):
     none = spark.createDataFrame([], "conv_id long, turn long, role string, text string")
     assert read_back(chat_windows(none)).count() == 0
