@@ -34,11 +34,11 @@ def sim_hashes(shingles: np.ndarray, size: int) -> np.ndarray:
 
 
 class HammingIndex:
-    """Finds all fingerprints within ``radius`` bits of a given one.
+    """Finds all fingerprints within ``radius`` bits of given ones.
 
     The 64 bits form four blocks of 16.  Fingerprints that differ in ``radius`` bits or fewer differ in at most a quarter
     of that in one block, so only those near in a block are compared in full.  A block has at most 65,536 different
-    values, however many fingerprints there are; they are compared in one vectorised step.
+    values, however many fingerprints there are.
     """
 
     def __init__(self, fingerprints: list[int], radius: int = RADIUS):
@@ -48,18 +48,23 @@ class HammingIndex:
             values, counts = np.unique(block, return_counts=True)
             self.blocks.append((values, np.argsort(block, kind="stable"), np.cumsum(counts) - counts, counts))
 
-    def candidates(self, fingerprint: int) -> np.ndarray:
-        """Places of the fingerprints that are near the given one in at least one block."""
+    def candidates(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places in ``wanted`` and in the index of fingerprints that are near each other in at least one block."""
         found = []
-        for part, (values, order, first, counts) in zip(np.array([fingerprint], np.uint64).view(np.uint16), self.blocks,
-                                                        strict=True):
-            near = np.flatnonzero(np.bitwise_count(values ^ part) <= self.radius // 4)
-            found += [order[first[i]:first[i] + counts[i]] for i in near]
-        return np.unique(np.concatenate(found)) if found else np.zeros(0, np.int64)
-
-    def near(self, fingerprint: int) -> list[int]:
-        found = self.candidates(fingerprint)
-        return found[np.bitwise_count(self.fingerprints[found] ^ np.uint64(fingerprint)) <= self.radius].tolist()
+        for part, (values, order, first, counts) in zip(wanted.view(np.uint16).reshape(-1, 4).T, self.blocks, strict=True):
+            query, value = np.nonzero(np.bitwise_count(part[:, None] ^ values) <= self.radius // 4)
+            n = counts[value]
+            at = np.repeat(first[value] - np.cumsum(n) + n, n) + np.arange(n.sum())
+            found.append(np.repeat(query, n) * len(self.fingerprints) + order[at])
+        return np.divmod(np.unique(np.concatenate(found)), len(self.fingerprints))
+
+    def near(self, wanted: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Places in ``wanted`` and in the index of fingerprints within the radius, in order."""
+        step = 1_000_000 // len(self.fingerprints) + 1
+        for lo in range(0, len(wanted), step):
+            query, item = self.candidates(wanted[lo:lo + step])
+            close = np.bitwise_count(self.fingerprints[item] ^ wanted[lo + query]) <= self.radius
+            yield from zip((lo + query[close]).tolist(), item[close].tolist(), strict=True)
 
 
 def weighted_similarity(a: Counter, b: Counter) -> float:
@@ -97,11 +102,11 @@ def _finder(items: list[tuple[int, str]], shingle_words: int, threshold: float):
             if len(starts):
                 first = starts[0]
                 prints = sim_hashes(shingles[first:starts[-1] + span], span)
-                for start in starts.tolist():
-                    for i in index.near(int(prints[start - first])):
-                        likeness = weighted_similarity(Counter(shingles[start:start + span].tolist()), group[i][1])
-                        if likeness >= threshold and likeness > best.get(i, (0,))[0]:
-                            best[i] = likeness, start
+                for place, i in index.near(prints[starts - first]):
+                    start = int(starts[place])
+                    likeness = weighted_similarity(Counter(shingles[start:start + span].tolist()), group[i][1])
+                    if likeness >= threshold and likeness > best.get(i, (0,))[0]:
+                        best[i] = likeness, start
             yield from ((group[i][0], *found) for i, found in best.items())
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

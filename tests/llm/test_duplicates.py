@@ -119,14 +119,14 @@ def test_benchmark_items_are_found_in_longer_texts(spark):
 
 
 def test_hamming_index_finds_all_within_radius_and_tries_few():
-    prints = [int(x) for x in mix(np.arange(1, 3000, dtype=np.uint64))]
-    index, tried = HammingIndex(prints), 0
-    for i, wanted in enumerate(prints[:200]):
+    prints = mix(np.arange(1, 3000, dtype=np.uint64))
+    index, wanted = HammingIndex(prints.tolist()), prints[:200].copy()
+    for i in range(len(wanted)):
         for bit in range(i % 25):
-            wanted ^= 1 << (bit * 7 + i) % 64
-        assert index.near(wanted) == [i for i, x in enumerate(prints) if (x ^ wanted).bit_count() <= RADIUS]
-        tried += len(index.candidates(wanted))
-    assert tried < 0.2 * 200 * len(prints)
+            wanted[i] ^= np.uint64(1 << (bit * 7 + i) % 64)
+    assert list(index.near(wanted)) == [(i, j) for i, x in enumerate(wanted.tolist()) for j, y in enumerate(prints.tolist())
+                                        if (x ^ y).bit_count() <= RADIUS]
+    assert len(index.candidates(wanted)[0]) < 0.2 * len(wanted) * len(prints)
 
 
 def test_windows_as_similar_as_the_threshold_are_within_the_radius():
@@ -137,7 +137,7 @@ def test_windows_as_similar_as_the_threshold_are_within_the_radius():
         changed = size // 9
         window[:changed] = rng.integers(0, 1 << 63, changed, dtype=np.uint64)
         similar += weighted_similarity(Counter(item.tolist()), Counter(window.tolist())) >= 0.8
-        found += HammingIndex([int(sim_hashes(item, size)[0])]).near(int(sim_hashes(window, size)[0])) == [0]
+        found += list(HammingIndex(sim_hashes(item, size)).near(sim_hashes(window, size))) == [(0, 0)]
     assert similar == 1000 and found >= 995
 
 
