@@ -152,30 +152,34 @@ def join_predicate_placement(catalog: DataFrame, cart: DataFrame) -> DataFrame:
     In a left join, a filter in ON keeps every catalog row and only limits the
     matches; the same filter in WHERE drops rows.  A filter on the cart's
     course id in ON equals one on the catalog's, since matched rows share it.
-    The left joins preserve the small catalog, so they run as broadcast matches
-    plus unmatched catalog rows (``small_preserving_left_join``); the cart is
-    never shuffled by its hot keys.
+
+    All six come from one join.  Every variant that shows a cart line wants a
+    course below 5, so only those lines are read.  Equal lines are counted
+    before the join, for each input partition, so a hot course brings few rows
+    to it.  Each catalog row stands twice: once to be matched, and once alone
+    for the variants whose ON rules its matches out.
     """
     keys = ["courseid", "dt", "dn"]
-    l_ = catalog.select(*keys, F.col("courseid").alias("l_courseid"), F.col("coursename").alias("l_coursename"))
-    r_ = cart.select(*keys, F.col("courseid").alias("r_courseid"), F.col("coursename").alias("r_coursename"))
-    out = ["l_courseid", "l_coursename", "r_courseid", "r_coursename"]
-    small = bounded_broadcast(l_, CATALOG_ROWS)
-    inner = r_.join(small, keys, "inner")
-    variants = {
-        "inner_on": r_.join(small.where(F.col("l_courseid") < 2), keys, "inner"),
-        "inner_where": inner.where(F.col("l_courseid") < 2),
-        "left_on_left": small_preserving_left_join(l_, r_, keys, F.col("l_courseid") < 2, CATALOG_ROWS),
-        "left_where_left": small_preserving_left_join(l_.where(F.col("l_courseid") < 2), r_, keys,
-                                                      max_rows=CATALOG_ROWS),
-        "left_on_right": small_preserving_left_join(l_, r_, keys, F.col("l_courseid") < 2, CATALOG_ROWS),
-        "left_where_right": inner.where(F.col("r_courseid") < 5),
+    lines = cart.where(F.col("courseid") < 5).select(*keys, F.col("coursename").alias("r_coursename"),
+                                                     F.spark_partition_id().alias("source")) \
+        .groupBy(*keys, "r_coursename", "source").agg(F.count(F.lit(1)).alias("n")) \
+        .select(*keys, F.col("courseid").alias("r_courseid"), "r_coursename", "n", F.lit(True).alias("to_match"))
+    courses = catalog.select(*keys, F.col("courseid").alias("l_courseid"), F.col("coursename").alias("l_coursename"),
+                             F.explode(F.array(F.lit(True), F.lit(False))).alias("to_match"))
+    in_on, found = F.coalesce(F.col("l_courseid") < 2, F.lit(False)), F.col("r_courseid").isNotNull()
+    shown = {
+        "inner_on": in_on & found,
+        "inner_where": in_on & found,
+        "left_on_left": in_on == F.col("to_match"),
+        "left_where_left": in_on & F.col("to_match"),
+        "left_on_right": in_on == F.col("to_match"),
+        "left_where_right": found,
     }
-    parts = [df.select(F.lit(name).alias("variant"), *out) for name, df in variants.items()]
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p)
-    return result
+    variants = F.array_compact(F.array(*[F.when(condition, F.lit(name)) for name, condition in shown.items()]))
+    return courses.join(lines, [*keys, "to_match"], "left") \
+        .withColumn("variant", F.explode(variants)) \
+        .withColumn("copy", F.explode(F.array_repeat(F.lit(0), F.coalesce("n", F.lit(1)).cast("int")))) \
+        .select("variant", "l_courseid", "l_coursename", "r_courseid", "r_coursename")
 
 
 def largest_payments(pay: DataFrame, n: int = 10) -> DataFrame:

@@ -40,6 +40,11 @@ def test_filters_reach_the_scan(spark):
     assert re.search(r"PushedFilters: \[[^\]]*EqualTo\(orderid,odid-1000000\)", text), text
 
 
+def test_join_variants_scan_each_table_once(spark):
+    text = plan(sales.join_predicate_placement_job(spark, data_dir("sf0.001")))
+    assert len(re.findall(r"FileScan parquet", text)) == 2 and "LessThan(courseid,5)" in text, text
+
+
 def test_scans_read_only_needed_columns(spark):
     text = plan(clickstream.hot_categories_job(spark, data_dir("sf0.001")))
     schemas = re.findall(r"ReadSchema: (struct<[^>]*>)", text)
