@@ -495,3 +495,20 @@ def lapsed_users(actions: DataFrame) -> DataFrame:
 
 def lapsed_users_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return lapsed_users(read_table(spark, data_dir, "user_actions"))
+
+
+def products_paid_together(actions: DataFrame, n: int = 5) -> DataFrame:
+    """For each product, the ``n`` others that stand in most of its paid baskets; the smaller id wins a tie.
+
+    Equal baskets are counted first, so a basket that one account pays for over and over is paired up once.
+    """
+    baskets = actions.select(F.array_sort(F.array_distinct(id_list("pay_product_ids"))).alias("basket")) \
+        .where(F.size("basket") > 1).groupBy("basket").agg(F.count(F.lit(1)).alias("times"))
+    pairs = baskets.select("basket", "times", F.explode("basket").alias("product_id")) \
+        .select("times", "product_id", F.explode("basket").alias("companion_id")).where("product_id <> companion_id")
+    counted = pairs.groupBy("product_id", "companion_id").agg(F.sum("times").alias("baskets"))
+    return top_n_per_group(counted, ["product_id"], [F.desc("baskets"), F.asc("companion_id")], n)
+
+
+def products_paid_together_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return products_paid_together(read_table(spark, data_dir, "user_actions"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickloom.functions.parsing import money
 from clickloom.session import Workspace
 from clickloom.sources.document_store import deliver, delivered
 from clickloom.sources.tables import read_table
@@ -21,6 +22,27 @@ def order_documents(cart: DataFrame, payments: DataFrame) -> DataFrame:
                                        F.sort_array(F.collect_set("payment")).alias("payments"))
 
 
+def order_reconciliation(cart: DataFrame, payments: DataFrame) -> DataFrame:
+    """One row for each order of either table: its distinct lines and payments, their totals, and what is amiss.
+
+    ``status`` is ``no_cart``, ``unpaid``, ``paid_again`` (more than one payment) or ``paid``.  Both tables go through one
+    aggregation in place of a full join.
+    """
+    rows = cart.distinct().select("orderid", F.lit(1).alias("line"), money("sellmoney").alias("sold")).unionByName(
+        payments.distinct().select("orderid", F.lit(1).alias("payment"), money("paymoney").alias("paid")),
+        allowMissingColumns=True)
+    status = F.when(F.col("lines") == 0, "no_cart").when(F.col("payments") == 0, "unpaid") \
+        .when(F.col("payments") > 1, "paid_again").otherwise("paid")
+    return rows.groupBy("orderid").agg(
+        F.count("line").alias("lines"), F.count("payment").alias("payments"),
+        F.sum("sold").cast("decimal(20,2)").alias("cart_total"),
+        F.sum("paid").cast("decimal(20,2)").alias("pay_total")).withColumn("status", status)
+
+
+def order_reconciliation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return order_reconciliation(read_table(spark, data_dir, "cart_lines"), read_table(spark, data_dir, "course_payments"))
+
+
 def order_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliver every order as one JSON text and return what the store has then."""
     store = Workspace(spark, "order_documents").sub("store")

@@ -2,15 +2,15 @@
 
 import pytest
 
-from clickloom.plans import ads, clickstream, job_sql, job_sql_names, logs, partitions, roundtrips, sales
+from clickloom.plans import ads, clickstream, job_sql, job_sql_names, logs, orders, partitions, roundtrips, sales
 from clickloom.plans import users, visits
 from clickloom.streaming import ads as stream_ads
 from clickloom.streaming import pagelog, txns
 from clickloom.streaming import visits as stream_visits
 from tests.oracle import assert_same_rows, data_dir
 
-MODULES = (clickstream, ads, logs, sales, users, roundtrips, partitions, visits, stream_ads, pagelog, stream_visits,
-           txns)
+MODULES = (clickstream, ads, logs, sales, users, roundtrips, partitions, visits, orders, stream_ads, pagelog,
+           stream_visits, txns)
 
 
 def job_for(name):

@@ -132,3 +132,25 @@ def test_payment_delays_within_one_percent(spark):
             assert r.orders == len(true)
             assert sum(x < r.delay_seconds for x in true) <= (r.percentile + 1) / 100 * len(true)
             assert sum(x <= r.delay_seconds for x in true) >= (r.percentile - 1) / 100 * len(true)
+
+
+def test_session_ends_only_after_more_than_the_gap(spark):
+    from clickloom.plans.visits import visit_sessions
+    times = [("a", "00:29:00", "/late"), ("a", "00:01:00", None), ("a", "00:59:00", "/b"), ("a", "00:59:00", "/b"),
+             ("a", "01:29:00.001", "/c"), ("b", "00:00:00", None)]
+    visits = spark.createDataFrame(times, "cookie_id string, at string, page_url string") \
+        .selectExpr("cookie_id", "timestamp('2024-03-01 ' || at) AS open_time", "page_url")
+    got = visit_sessions(visits).selectExpr("cookie_id", "date_format(session_start, 'HH:mm')", "date_format(session_end, 'HH:mm')",
+                                            "views", "pages", "entry_page").collect()
+    assert sorted(map(tuple, got)) == [("a", "00:01", "00:59", 3, 2, "/late"), ("a", "01:29", "01:29", 1, 1, "/c"),
+                                       ("b", "00:00", "00:00", 1, 0, None)]
+
+
+def test_order_states(spark):
+    from clickloom.plans.orders import order_reconciliation
+    cart = spark.createDataFrame([("a", "1.50"), ("a", "1.50"), ("a", "N/A"), ("b", "2"), ("c", None)], "orderid string, sellmoney string")
+    paid = spark.createDataFrame([("a", "1"), ("b", "1"), ("b", "2"), ("d", "")], "orderid string, paymoney string")
+    got = {r.orderid: (r.lines, r.payments, str(r.cart_total), str(r.pay_total), r.status)
+           for r in order_reconciliation(cart, paid).collect()}
+    assert got == {"a": (2, 1, "1.50", "1.00", "paid"), "b": (1, 2, "2.00", "3.00", "paid_again"),
+                   "c": (1, 0, "None", "None", "unpaid"), "d": (0, 1, "None", "None", "no_cart")}
