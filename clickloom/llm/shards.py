@@ -7,11 +7,8 @@ Each trial fills one shard after another as far as the capacity allows.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -79,20 +76,6 @@ def shard_of_each(sizes: np.ndarray, shards: int) -> np.ndarray:
     return result
 
 
-def _number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Number the rows of each shard within this task."""
-    task, seen = TaskContext.get().partitionId(), {}
-    for batch in batches:
-        shard = np.asarray(batch["shard"])
-        place = np.zeros(len(shard), np.int64)
-        for x in np.unique(shard).tolist():
-            at = np.flatnonzero(shard == x)
-            place[at] = seen.get(x, 0) + np.arange(len(at))
-            seen[x] = seen.get(x, 0) + len(at)
-        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.full(len(shard), task, np.int32)), pa.array(place)],
-                                         [*batch.schema.names, "task", "place"])
-
-
 def shard_documents(docs: DataFrame, shards: int = 16) -> DataFrame:
     """Deal documents into ``shards`` shards of near equal size.
 
@@ -112,16 +95,17 @@ def shard_documents(docs: DataFrame, shards: int = 16) -> DataFrame:
     dealt = shard_of_each(np.asarray(sizes["size"]), shards)
     shard_of_range = spark.createDataFrame(pa.table({"range": ranges, "shard": dealt}))
     path = Workspace(spark, "shards").sub("numbered")
-    docs.join(F.broadcast(shard_of_range), "range").drop("range") \
-        .mapInArrow(_number, "doc_id long, text string, size long, shard int, task int, place long") \
+    # Sorted by shard, the rows of a shard have consecutive numbers within each task.
+    docs.join(F.broadcast(shard_of_range), "range").drop("range").sortWithinPartitions("shard") \
+        .withColumn("row", F.monotonically_increasing_id()) \
         .write.option("compression", "zstd").parquet(path)
-    numbered = spark.read.parquet(path)
-    # Each task numbered its own rows; a task's rows of a shard follow those of the tasks before it.
-    of_tasks = checkpointed(numbered.groupBy("shard", "task").agg(F.count("*").alias("rows")))
-    before = of_tasks.selectExpr(
-        "shard", "task", "sum(rows) over (partition by shard order by task) - rows as before")
-    return numbered.join(bounded_broadcast(before), ["shard", "task"]) \
-        .select("doc_id", "text", "size", "shard", (F.col("before") + F.col("place")).alias("slot"))
+    numbered = spark.read.parquet(path).withColumn("task", F.shiftright("row", 33))
+    # A task's rows of a shard follow those of the tasks before it.
+    of_tasks = checkpointed(numbered.groupBy("shard", "task").agg(F.min("row").alias("first"), F.count("*").alias("rows")))
+    moved = of_tasks.selectExpr(
+        "shard", "task", "sum(rows) over (partition by shard order by task) - rows - first as moved")
+    return numbered.join(bounded_broadcast(moved), ["shard", "task"]) \
+        .select("doc_id", "text", "size", "shard", (F.col("row") + F.col("moved")).alias("slot"))
 
 
 def sharded_documents(spark, data_dir: str) -> DataFrame:

@@ -52,5 +52,14 @@ def test_shards_are_even_gapless_and_keep_copies_together(spark):
     assert max(sizes.values()) < 1.05 * min(sizes.values())
 
 
+def test_texts_are_numbered_without_python_workers(spark, monkeypatch):
+    # Large texts on their way to Python and back at once can stall a task.
+    docs = spark.range(2000, numPartitions=5).selectExpr("id AS doc_id", "repeat(id::string, 50) AS text")
+    for name in ("mapInArrow", "mapInPandas"):
+        monkeypatch.delattr(type(docs), name)
+    got = shard_documents(docs, 4).groupBy("shard").agg({"slot": "max", "*": "count"}).collect()
+    assert sum(r["count(1)"] for r in got) == 2000 and all(r["max(slot)"] == r["count(1)"] - 1 for r in got)
+
+
 def test_no_documents(spark):
     assert shard_documents(no_documents(spark)).count() == 0
