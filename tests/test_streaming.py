@@ -215,6 +215,19 @@ def test_offset_source_resumes_after_last_offset(spark):
     assert planned == sorted(planned) and planned[-1] == 450
 
 
+def test_offset_source_drops_copies_without_state(spark):
+    import datetime as dt
+    # Made-up messages: each is stored three times, in different files.
+    ws = Workspace(spark, "test_offset_copies")
+    at = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
+    messages = [{"msg_offset": i, "topic": "ads", "kafka_partition": 0, "published_at": at, "value": str(i)}
+                for i in range(100)]
+    stored = stage([messages, messages[::-1], messages], CLICK_SCHEMA)
+    out = stream_ads.run_offset_source(spark, stored, ws, max_offsets_per_trigger=30, offsets_per_task=7)
+    assert sorted((r.msg_offset, r.value) for r in out.read().collect()) == [(i, str(i)) for i in range(100)]
+    assert not os.path.exists(ws.sub("checkpoint").removeprefix("file:") + "/state")
+
+
 def test_top2_changes_golden(spark):
     import datetime as dt
     t = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
