@@ -304,11 +304,13 @@ def _data_bytes(spark: SparkSession, path: str) -> int:
 def compact_files(spark: SparkSession, source: str, target: str, target_file_bytes: int = 128 * 1024 * 1024) -> int:
     """Rewrite the Parquet table at ``source`` into ``target`` as at most one file per ``target_file_bytes``.
 
-    The file count comes from the stored size; rows are spread evenly over
-    that many writers.  Returns the number of files requested.
+    The file count comes from the stored size.  Each writer reads its share of
+    the stored files itself, so it never handles much more than one target
+    file, however well its rows are compressed.  Returns the number of files
+    requested.
     """
     files = max(1, -(-_data_bytes(spark, source) // target_file_bytes))
-    spark.read.parquet(source).repartition(files).write.parquet(target)
+    spark.read.parquet(source).coalesce(files).write.parquet(target)
     return files
 
 

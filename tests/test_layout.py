@@ -74,6 +74,17 @@ def test_compaction_writes_few_files(spark):
     assert spark.read.parquet(ws.sub("big")).count() == cart.count()
 
 
+def test_compaction_reads_stored_files_without_a_shuffle(spark, monkeypatch):
+    ws = Workspace(spark, "test_compact_many")
+    rows = spark.range(40_000, numPartitions=40).selectExpr("id", "sha2(id::string, 256) AS text")
+    rows.write.parquet(ws.sub("small"))
+    stored = sum(map(os.path.getsize, glob.glob(os.path.join(local(ws.sub("small")), "*.parquet"))))
+    monkeypatch.delattr(type(rows), "repartition")
+    assert sales.compact_files(spark, ws.sub("small"), ws.sub("big"), -(-stored // 3)) == 3
+    assert 1 < len(glob.glob(os.path.join(local(ws.sub("big")), "*.parquet"))) <= 3
+    assert spark.read.parquet(ws.sub("big")).exceptAll(rows).isEmpty() and spark.read.parquet(ws.sub("big")).count() == 40_000
+
+
 def test_number_of_files_does_not_grow_with_tasks(spark):
     folder = data_dir("sf0.01")
     ws = Workspace(spark, "test_files")
