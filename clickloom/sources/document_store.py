@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Iterator
+from contextlib import suppress
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -36,11 +37,12 @@ class Written(WriterCommitMessage):
 class DocumentWriter(DataSourceWriter):
     def __init__(self, path: str):
         self.path, self.delivery = path, uuid.uuid4().hex
+        fs, root = _open(path)
+        fs.create_dir(f"{root}/{self.delivery}", recursive=True)
 
     def write(self, rows: Iterator[Row]) -> Written:
         fs, root = _open(self.path)
         folder = f"{root}/{self.delivery}"
-        fs.create_dir(folder, recursive=True)
         name, n = f"{uuid.uuid4().hex}.jsonl", 0
         try:
             with fs.open_output_stream(f"{folder}/{name}") as out:
@@ -48,7 +50,8 @@ class DocumentWriter(DataSourceWriter):
                     out.write(row[0].encode() + b"\n")
                     n += 1
         except BaseException:
-            fs.delete_file(f"{folder}/{name}")
+            with suppress(FileNotFoundError):
+                fs.delete_file(f"{folder}/{name}")
             raise
         return Written(f"{self.delivery}/{name}", n)
 
@@ -62,10 +65,9 @@ class DocumentWriter(DataSourceWriter):
         fs.move(f"{root}/{self.delivery}.json", f"{root}/{LIST}")
 
     def abort(self, messages: list[Written | None]) -> None:
+        # Tasks that are still running lose their folder too, so none leaves a file behind.
         fs, root = _open(self.path)
-        for message in messages:
-            if message:
-                fs.delete_file(f"{root}/{message.file}")
+        fs.delete_dir(f"{root}/{self.delivery}")
 
 
 class DocumentStore(DataSource):
