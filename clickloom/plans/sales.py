sales_detail_by_course: join payments before lines repeat per catalog row

Symptom: sales_detail_by_course shuffled 186 MB for about 10 MB of input, and more with every day that the catalog covers.
Evidence: each cart line was first repeated for every catalog row of its course, 4.7 million wide rows from 0.6 million lines, and all of these were then shuffled by order to find their payments.
Fix: cart lines meet their payments first, as single narrow rows, and get their catalog rows after that, without another shuffle while the catalog is small enough to broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 792 -> 647 s, shuffle 1.85 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.55 GB, longest task 24 -> 26 s, peak JVM execution memory of a task 573 -> 129 MB; at 6 GB of input CPU 3603 -> 3008 s, shuffle 11.00 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 3.11 -> 3.37 GB, longest task 62 -> 77 s, peak JVM execution memory of a task 573 -> 360 MB; with hot keys, at 1 GB of input CPU 777 -> 659 s, shuffle 1.78 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.55 GB, longest task 18 -> 24 s, peak JVM execution memory of a task 640 -> 129 MB.

@@ -76,13 +76,15 @@ def salted_sales_detail(cart: DataFrame, catalog: DataFrame, pay: DataFrame,
 def sales_detail_by_course(catalog: DataFrame, cart: DataFrame, pay: DataFrame) -> DataFrame:
     """Every catalog row with its cart lines on courseid only, then payments on orderid only.
 
-    The join from the catalog preserves the small side, so it runs as matches
-    against the broadcast catalog plus catalog rows without cart lines; cart
-    lines are never shuffled by their (skewed) course.
+    Cart lines meet their payments first, while each line is a single narrow
+    row: a course has a catalog row per day and site, so every line is repeated
+    once it has its course.  The join from the catalog preserves the small
+    side, so it runs as matches against the broadcast catalog plus catalog rows
+    without cart lines; cart lines are never shuffled by their (skewed) course.
     """
-    cart_lines = _cart(cart).drop("dt", "dn")
-    with_cart = small_preserving_left_join(_catalog(catalog), cart_lines, ["courseid"], max_rows=CATALOG_ROWS)
-    return with_cart.join(_pay(pay).drop("dt", "dn"), "orderid", "left").select(*DETAIL_COLUMNS)
+    paid_lines = _cart(cart).drop("dt", "dn").join(_pay(pay).drop("dt", "dn"), "orderid", "left")
+    return small_preserving_left_join(_catalog(catalog), paid_lines, ["courseid"],
+                                      max_rows=CATALOG_ROWS).select(*DETAIL_COLUMNS)
 
 
 def bucketed_sales_detail(cart_bucketed: DataFrame, pay_bucketed: DataFrame, catalog: DataFrame) -> DataFrame:

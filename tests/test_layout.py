@@ -3,6 +3,7 @@ compaction, dynamic partition overwrite and pruning, and the remaining small ope
 
 import glob
 import os
+import re
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -104,6 +105,32 @@ def test_payments_of_a_range_do_not_shuffle_the_cart(spark):
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
 
 
+def test_payments_join_before_lines_repeat_per_catalog_row(spark, capsys):
+    def table(name, *found):
+        return spark.createDataFrame(found, sales.SCHEMAS[name])
+
+    # Course 1 is on two days, 2 has no line and one course no id; an order without id has a payment without id.
+    catalog = table("course_catalog", *[(c, *[None] * 12, day, "a") for c, day in (
+        (1, "d1"), (1, "d2"), (2, "d1"), (None, "d1"))])
+    cart = table("cart_lines", *[(c, o, None, "1", "9", "t", "d1", "b") for c, o in (
+        (1, "x"), (1, "x"), (1, "y"), (1, None), (3, "x"), (None, "x"))])
+    pay = table("course_payments", *[(o, "0", m, "t", "d3", "c") for o, m in (
+        ("x", "5"), ("x", "5"), ("x", None), (None, "7"))])
+    got = sales.sales_detail_by_course(catalog, cart, pay)
+    plain = catalog.join(cart.select("courseid", "orderid"), "courseid", "left").join(
+        pay.select("orderid", "paymoney"), "orderid", "left").select("courseid", "dt", "orderid", "paymoney")
+    assert got.count() == 18
+    assert sorted(map(str, got.select(*plain.columns).collect())) == sorted(map(str, plain.collect()))
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        sales.sales_detail_by_course(catalog, cart, pay).explain("formatted")
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    shuffled = re.findall(r"Input \[\d+\]: \[(.*)\]\nArguments: hashpartitioning\(orderid", capsys.readouterr().out)
+    assert len(shuffled) == 2 and not any("coursename" in columns for columns in shuffled)
+
+
 def test_small_operators(spark):
     df = spark.createDataFrame([("a", 1), ("a", 2), ("b", 3), ("b", None)], "k string, v bigint")
     assert sorted(tuple(r) for r in reduce_by_key(df, ["k"], "v").collect()) == [("a", 3), ("b", 3)]
