@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 
 from clickloom.plans import job_sql
 from clickloom.session import Workspace
-from clickloom.sources.tables import SCHEMAS, read_stream_folder, read_table, table_path
+from clickloom.sources.tables import SCHEMAS, read_stream_folder, read_table, read_text_stream, table_path
 from clickloom.streaming import ads as stream_ads
 from clickloom.streaming import pagelog, txns
 from clickloom.streaming import visits as stream_visits
 from clickloom.streaming.panes import sum_panes
-from clickloom.streaming.state import VersionedTable
+from clickloom.streaming.state import DISK_STATE, BatchLog, VersionedTable, drain_with_batches, state_on_disk
 from tests.oracle import assert_same_rows, data_dir, duckdb_rows
 
 EPOCH_2024 = 1709251200  # 2024-03-01 00:00:00 UTC
@@ -412,6 +412,32 @@ def test_click_view_join_pairs_across_batches(spark):
     assert batches >= 2
 
 
+def test_joins_on_disk_have_one_store_per_partition(spark):
+    def joined(ws, *texts):
+        """Pairs so far, and stores per partition, after one more file of equal texts on both sides."""
+        for side in ("left", "right"):
+            spark.createDataFrame([(t,) for t in texts], "value string").write.mode("append").text(ws.sub(side))
+        left, right = (read_text_stream(spark, ws.sub(side)) for side in ("left", "right"))
+        log = BatchLog(spark, ws.sub("pairs"), left.schema)
+        progress = drain_with_batches(left.join(right, "value"), log.write, ws.sub("checkpoint")).lastProgress
+        join = progress["stateOperators"][0]
+        return log.read().count(), join["numStateStoreInstances"] // join["numShufflePartitions"]
+
+    key = "spark.sql.streaming.stateStore.providerClass"
+    old, new = Workspace(spark, "test_join_old"), Workspace(spark, "test_join_new")
+    spark.conf.set(key, DISK_STATE[key])
+    try:
+        assert joined(old, "a", "b") == (2, 4)
+    finally:
+        spark.conf.unset(key)
+    with state_on_disk(spark):
+        assert joined(new, "a", "b") == (2, 1)
+        assert joined(new, "a") == (5, 1)
+        # A stream from before goes on with its four stores.
+        assert joined(old, "a") == (5, 4)
+    assert all(spark.conf.get(k, None) != v for k, v in DISK_STATE.items())
+
+
 def test_click_trend_same_over_many_batches(spark):
     folder = data_dir("sf0.001")
     rows = stream_ads.run_trend_counts(spark, clicks_in_batches(spark), Workspace(spark, "test_trend"))
