stream_probe_alerts: watch only stretches of time with a tiny charge

Symptom: stream_probe_alerts took 4292 CPU seconds a GB, nearly all of it in Python.
Evidence: every account and hour was a group of its own in Python, with several calls to the state store for one or two transactions, though only those with a tiny charge can have an alert.
Fix: a stream join in the JVM keeps all transactions and passes on those from hours in which their account has a tiny charge, whichever arrives first. Null accounts count as before. A stream that runs already needs a new checkpoint, as it has two more stateful steps.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 826 -> 683 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.04 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 3539 -> 920 s, shuffle 0.26 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.25 GB, longest task 26 -> 8 s, peak JVM execution memory of a task 36 -> 34 MB; with hot keys, at 1 GB of input CPU 801 -> 683 s, shuffle 0.04 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.04 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -36,11 +36,13 @@ def write_alerts(spark: SparkSession, txns_stream: DataFrame, ws: Workspace, rul
 
 #: An account's transactions are watched in stretches of this many seconds, so no account has to fit in one task.
 STRETCH_SECONDS = 3600
+#: Amounts between zero and this one may be test charges.
+TINY_AMOUNT = 1.0
 PROBE_SCHEMA = "account_id bigint, txn_id bigint, probe_txn_id bigint, is_add boolean"
 
 
-def probe_pairs(txns: dict[int, tuple[int, float | None]], begin: int, small: float = 1.0, large: float = 500.0,
-                within_seconds: int = 60) -> set[tuple[int, int]]:
+def probe_pairs(txns: dict[int, tuple[int, float | None]], begin: int, small: float = TINY_AMOUNT,
+                large: float = 500.0, within_seconds: int = 60) -> set[tuple[int, int]]:
     """Pairs (large, small) of neighbouring transactions of one account, the large one at ``begin`` or later.
 
     ``txns`` has the time in microseconds and the amount of each transaction by id.  Neighbours are told by time, then
@@ -78,11 +80,23 @@ class ProbeWatcher(StatefulProcessor):
                 yield Row(account_id=account, txn_id=txn, probe_txn_id=probe, is_add=is_add)
 
 
+def with_tiny_charge(rows: DataFrame) -> DataFrame:
+    """Transactions from the stretches in which their account has a tiny charge, whichever arrives first.
+
+    No other stretch can have an alert.  The join keeps all transactions, as a tiny charge may still arrive beside them.
+    """
+    tiny = rows.where((F.col("amount") > 0) & (F.col("amount") < TINY_AMOUNT)).select(
+        F.col("account_id").alias("tiny_account"), F.col("stretch").alias("tiny_stretch")).dropDuplicates()
+    return rows.join(tiny, F.col("account_id").eqNullSafe(F.col("tiny_account"))
+                     & (F.col("stretch") == F.col("tiny_stretch"))).select(*rows.columns)
+
+
 def probe_changes(txns: DataFrame, keep_hours: int | None = None) -> DataFrame:
     """Stream of new alerts and of alerts taken back, for a stream of transactions in any order.
 
-    The state has every transaction, as a delayed one may change alerts of any age.  With ``keep_hours`` it forgets
-    each transaction so long after its arrival, and delays beyond that may leave a wrong alert or miss one.
+    The state has every transaction, as a delayed one may change alerts of any age.  Only stretches with a tiny charge
+    are watched.  With ``keep_hours`` all are, as the join that finds these can't forget: the state then forgets each
+    transaction so long after its arrival, and delays beyond that may leave a wrong alert or miss one.
     """
     ts = F.unix_micros("txn_ts")
     stretch = F.floor(ts / F.lit(STRETCH_SECONDS * 1_000_000))
@@ -91,6 +105,8 @@ def probe_changes(txns: DataFrame, keep_hours: int | None = None) -> DataFrame:
     rows = txns.where("txn_ts is not null").select(
         "account_id", F.explode(F.array_distinct(F.array(stretch, beside))).alias("stretch"), "txn_id", ts.alias("ts"),
         F.col("amount").cast("double").alias("amount"))
+    if not keep_hours:
+        rows = with_tiny_charge(rows)
     return rows.groupBy("account_id", "stretch").transformWithState(
         ProbeWatcher(keep_hours), PROBE_SCHEMA, "Append", "ProcessingTime" if keep_hours else "None")
 

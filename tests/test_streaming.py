@@ -473,6 +473,24 @@ def test_probe_alerts_over_batches_and_a_restart(spark):
     assert run() == [(7, 2, 1), (7, 6, 7)]
 
 
+def test_delayed_tiny_charge_meets_earlier_transactions(spark):
+    # The account without an id is an account like any other; transaction 3 has account 8 to itself.
+    folder = stage([[txn(2, 130, 900.0), txn(12, 130, 900.0, None), txn(3, 130, 900.0, 8)],
+                    [txn(1, 100, 0.5), txn(0, 90, 0.5), txn(11, 100, 0.5, None), txn(2, 130, 900.0)]], TXN_SCHEMA)
+    stream = read_stream_folder(spark, folder, SCHEMAS["account_txns"], 1)
+    result = txns.write_probe_alerts(spark, stream, Workspace(spark, "test_late_probe"))
+    assert sorted((r.txn_id, r.probe_txn_id, r.account_id) for r in result.collect()) == [(2, 1, 7), (12, 11, None)]
+
+
+def test_only_stretches_with_a_tiny_charge_are_watched(spark):
+    amounts = {(7, 1): [0.5, 0.2, 900.0, None], (7, 2): [900.0, 1.0, 0.0, -0.5, float("nan"), None],
+               (None, 1): [0.9, 2.0]}
+    rows = spark.createDataFrame([(*key, n, x) for key, found in amounts.items() for n, x in enumerate(found)],
+                                 "account_id long, stretch long, txn_id long, amount double")
+    watched = rows.where("account_id is null or stretch = 1")
+    assert sorted(map(str, txns.with_tiny_charge(rows).collect())) == sorted(map(str, watched.collect()))
+
+
 def test_probe_alerts_equal_sql_in_any_order(spark):
     folder = data_dir("sf0.001")
     staged = stage_table(folder, "account_txns", "amount", 3)
